@@ -11,9 +11,15 @@ from pyspark.sql import functions as F
 from tillhouse.operators.latest import latest_per_key
 from tillhouse.plans.gold import PRODUCT_STATUSES, SOLD_STATUSES
 
-# Relative standard deviation of the distinct-count sketches: an estimate is
-# within 5% of the exact count with a wide margin (5 standard deviations).
-REACH_RSD = 0.01
+# Size of the distinct-count sketches (log2 of the register count).  Small sets are
+# counted from hash coupons, which is practically exact; large sets get a relative
+# standard error of 1.04 / sqrt(2**14) = 0.8%, so 5% is more than six deviations.
+REACH_LG_K = 14
+
+
+def distinct_estimate(column: str, lg_k: int = REACH_LG_K):
+    """Estimated number of distinct non-NULL values, from a mergeable HLL sketch."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_k)).cast("double")
 
 
 def value_tier_summary(customer_360: DataFrame) -> DataFrame:
@@ -162,28 +168,33 @@ def top_products_per_category(product_performance: DataFrame, k: int = 3) -> Dat
 
 
 def daily_reach_approx(
-    silver_orders: DataFrame, statuses: Sequence[str] = SOLD_STATUSES, rsd: float = REACH_RSD
+    silver_orders: DataFrame, statuses: Sequence[str] = SOLD_STATUSES, lg_k: int = REACH_LG_K
 ) -> DataFrame:
-    """Estimated distinct buyers per order date from a HyperLogLog++ sketch."""
+    """Estimated distinct buyers per order date.
+
+    The sketch is a partial aggregate of fixed size, so the work per date does not
+    grow with its number of buyers; storing ``hll_sketch_agg`` per date instead of
+    the estimate would let dashboards merge dates with ``hll_union_agg``.
+    """
     return (
         silver_orders.filter(F.col("status").isin(*statuses))
         .groupBy("order_date")
         .agg(
-            F.approx_count_distinct("customer_id", rsd).cast("double").alias("approx_customers"),
+            distinct_estimate("customer_id", lg_k).alias("approx_customers"),
             F.count(F.lit(1)).alias("orders"),
         )
     )
 
 
 def product_reach_approx(
-    silver_orders: DataFrame, statuses: Sequence[str] = PRODUCT_STATUSES, rsd: float = REACH_RSD
+    silver_orders: DataFrame, statuses: Sequence[str] = PRODUCT_STATUSES, lg_k: int = REACH_LG_K
 ) -> DataFrame:
-    """Estimated distinct buyers per product from a HyperLogLog++ sketch."""
+    """Estimated distinct buyers per product from a mergeable HLL sketch."""
     return (
         silver_orders.filter(F.col("status").isin(*statuses))
         .groupBy("product_id")
         .agg(
-            F.approx_count_distinct("customer_id", rsd).cast("double").alias("approx_buyers"),
+            distinct_estimate("customer_id", lg_k).alias("approx_buyers"),
             F.count(F.lit(1)).alias("times_ordered"),
         )
     )
