@@ -12,7 +12,6 @@ JOB_MODULES = (lakehouse, catalogue, staff, products)
 # Jobs whose SQL file states something other than the job's own rows.
 NOT_JOB_RESULTS = {
     "silver_orders_landed", "api_products", "daily_reach_exact", "product_reach_exact",
-    "layer_row_counts", "lakehouse_refresh", "lakehouse_restart",
 }
 
 

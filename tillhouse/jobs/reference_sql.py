@@ -47,23 +47,28 @@ def _mentions(text: str, name: str) -> bool:
     return re.search(rf"(?<![\w']){re.escape(name)}(?![\w'])", text) is not None
 
 
-def _needed(name: str) -> list[str]:
+def _needed(body: str, name: str | None = None) -> list[str]:
     seen: set[str] = set()
-    stack = [name]
+    stack = [body]
     while stack:
-        text = load(stack.pop())
+        text = stack.pop()
         for shared in SHARED:
             if shared != name and shared not in seen and _mentions(text, shared):
                 seen.add(shared)
-                stack.append(shared)
+                stack.append(load(shared))
     return [s for s in SHARED if s in seen]
 
 
-def reference_sql(name: str) -> str:
-    """Self-contained SQL for ``name`` with its shared results as CTEs."""
-    body = load(name).strip().rstrip(";")
-    needed = _needed(name)
+def with_shared(body: str, name: str | None = None) -> str:
+    """``body`` made self-contained: the shared results it mentions become CTEs."""
+    body = body.strip().rstrip(";")
+    needed = _needed(body, name)
     if not needed:
         return body
     ctes = ",\n".join(f"{s} AS (\n{load(s).strip().rstrip(';')}\n)" for s in needed)
     return f"WITH {ctes}\nSELECT * FROM (\n{body}\n)"
+
+
+def reference_sql(name: str) -> str:
+    """Self-contained SQL for ``name`` with its shared results as CTEs."""
+    return with_shared(load(name), name)

@@ -130,7 +130,11 @@ def refresh_bronze(spark: SparkSession, lake: Lakehouse, max_files_per_trigger:
 
 
 def refresh_silver(
-    spark: SparkSession, lake: Lakehouse, order_rules=silver.ORDER_RULES, customer_rules=silver.CUSTOMER_RULES
+    spark: SparkSession,
+    lake: Lakehouse,
+    order_rules=silver.ORDER_RULES,
+    customer_rules=silver.CUSTOMER_RULES,
+    max_files_per_trigger: int | None = None,
 ) -> None:
     flows = (
         ("bronze_orders", "silver_orders", silver.silver_orders, silver.project_orders, order_rules),
@@ -143,6 +147,7 @@ def refresh_silver(
             feed_table(
                 spark, lake.table_dir(source), lake.table_dir(name), lake.checkpoint(name),
                 lambda df, c=clean, r=rules: c(df, r),
+                max_files_per_trigger,
             ),
             audit_rules(
                 spark, lake.table_dir(source), name,
