@@ -26,6 +26,12 @@ def data_dir() -> str:
     return str(data_root() / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    """A small copy of the tables with NULLs, repeated rows and repeated keys."""
+    return str(data_root() / "odd")
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     """The sf0.001 tables."""

@@ -31,10 +31,17 @@ def con(data_dir):
     return duck(data_dir)
 
 
+@pytest.fixture(scope="module")
+def odd_con(odd_dir):
+    return duck(odd_dir)
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", CASES)
-def test_job_matches_reference_sql(spark, data_dir, con, name):
-    columns, expected = sql_rows(con, reference_sql.reference_sql(name), reference_sql.CLOCK_COLUMNS)
-    df = job(name)(spark, data_dir)
+def test_job_matches_reference_sql(spark, data_dir, con, odd_dir, odd_con, name, tables):
+    folder, connection = (data_dir, con) if tables == "sf0.01" else (odd_dir, odd_con)
+    columns, expected = sql_rows(connection, reference_sql.reference_sql(name), reference_sql.CLOCK_COLUMNS)
+    df = job(name)(spark, folder)
     actual = spark_rows(df, columns)
     assert len(actual) == len(expected), f"{name}: {len(actual)} rows vs {len(expected)}"
     assert actual == expected, f"{name}:\n{first_difference(actual, expected)}"

@@ -83,12 +83,18 @@ def department_payroll(staff: DataFrame) -> DataFrame:
 
 
 def name_self_join(staff: DataFrame) -> DataFrame:
-    """Each (name, salary) row paired with the department of every row of the same name."""
-    left = staff.select(F.col("name").alias("a_name"), "salary")
-    right = staff.select(F.col("name").alias("b_name"), "department")
-    return left.join(right, F.col("a_name") == F.col("b_name"), "inner").select(
-        "a_name", "salary", "b_name", "department"
-    )
+    """Each (name, salary) row paired with the department of every row of the same name.
+
+    A name on k rows yields k * k rows by definition.  Both sides are first reduced
+    to distinct values with their multiplicity (a partial aggregation, so repeated
+    rows are not shuffled), joined on the name, and only then expanded back to one
+    row per pair of input rows.
+    """
+    left = staff.groupBy(F.col("name").alias("a_name"), "salary").agg(F.count(F.lit(1)).alias("_na"))
+    right = staff.groupBy(F.col("name").alias("b_name"), "department").agg(F.count(F.lit(1)).alias("_nb"))
+    pairs = left.join(right, F.col("a_name") == F.col("b_name"), "inner")
+    copies = F.explode(F.sequence(F.lit(1), (F.col("_na") * F.col("_nb")).cast("int")))
+    return pairs.select("a_name", "salary", "b_name", "department", copies.alias("_copy")).drop("_copy")
 
 
 def _per_department(staff: DataFrame, measure, name: str) -> DataFrame:

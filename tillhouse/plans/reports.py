@@ -154,8 +154,8 @@ def top_products_per_category(product_performance: DataFrame, k: int = 3) -> Dat
     """
     w = Window.partitionBy("product_category").orderBy(
         F.col("total_revenue").desc_nulls_last(),
-        F.col("product_id").asc(),
-        F.col("product_name").asc(),
+        F.col("product_id").asc_nulls_last(),
+        F.col("product_name").asc_nulls_last(),
     )
     return (
         product_performance.select(
