@@ -71,10 +71,16 @@ def replace_table(
     ``files`` bounds the number of output files (``coalesce``), only on request.
     Returns the new folder.
     """
+    path = write_version(df, base_path, files)
+    register(df.sparkSession, name, path, comment, properties)
+    return path
+
+
+def write_version(df: DataFrame, base_path: str, files: int | None = None) -> str:
+    """Write ``df`` to a new version folder under ``base_path`` and return the folder."""
     path = f"{base_path.rstrip('/')}/v-{uuid.uuid4().hex[:12]}"
     out = df.coalesce(files) if files else df
     out.write.mode("errorifexists").parquet(path)
-    register(df.sparkSession, name, path, comment, properties)
     return path
 
 

@@ -40,7 +40,21 @@ def build_session(
     settings.update(conf or {})
     for key, value in settings.items():
         builder = builder.config(key, value)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    if LISTING_PARALLELISM not in settings:
+        size_file_listing(spark)
+    return spark
+
+
+# Folder listings of many directories (landing zones, stream sinks) run as a Spark
+# job with at most this many tasks; Spark's default of 10000 makes every listing of a
+# landing zone with a few hundred folders pay for hundreds of near-empty tasks.
+LISTING_PARALLELISM = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+
+def size_file_listing(spark: SparkSession) -> None:
+    """Run folder listings with one task per core of the cluster."""
+    spark.conf.set(LISTING_PARALLELISM, str(max(1, spark.sparkContext.defaultParallelism)))
 
 
 def work_root(spark: SparkSession) -> str:

@@ -159,6 +159,23 @@ def run_to_end(query: StreamingQuery) -> None:
         raise error
 
 
+def run_all_to_end(queries: Sequence[StreamingQuery]) -> None:
+    """Wait for ``availableNow`` queries that run side by side.
+
+    Independent streams started together share the cluster instead of queueing
+    behind each other.  Every query is waited for; the first failure is re-raised
+    once all have stopped.
+    """
+    errors = []
+    for query in queries:
+        try:
+            run_to_end(query)
+        except Exception as exc:
+            errors.append(exc)
+    if errors:
+        raise errors[0]
+
+
 def ingest_landing(
     spark: SparkSession,
     landing_dir: str,

@@ -26,6 +26,7 @@ micro-batch is not written twice.  Layout below ``root``::
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -35,7 +36,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators import tables
 from tillhouse.plans import gold, silver
 from tillhouse.sources.feeds import CUSTOMER_FEED_SCHEMA, ORDER_FEED_SCHEMA, field_names
-from tillhouse.streaming.ingest import ingest_landing, run_to_end
+from tillhouse.streaming.ingest import ingest_landing, run_all_to_end
 from tillhouse.streaming.table_feed import audit_rules, feed_table, summed_quality, summed_rule_counts
 
 # The landing time is written as ISO text; text inference would keep it a string.
@@ -119,12 +120,17 @@ def refresh_bronze(spark: SparkSession, lake: Lakehouse, max_files_per_trigger:
         ("orders", lake.orders_landing, "bronze_orders", field_names(ORDER_FEED_SCHEMA)),
         ("customers", lake.customers_landing, "bronze_customers", field_names(CUSTOMER_FEED_SCHEMA)),
     )
-    for zone, landing, name, order in zones:
-        query = ingest_landing(
-            spark, landing, lake.table_dir(name), lake.checkpoint(name), lake.schema_dir(zone),
-            hints=LANDING_HINTS, order=order, max_files_per_trigger=max_files_per_trigger,
-        )
-        run_to_end(query)
+    # Both zones stream side by side; the second zone's schema pass overlaps the first stream.
+    queries = []
+    try:
+        for zone, landing, name, order in zones:
+            queries.append(ingest_landing(
+                spark, landing, lake.table_dir(name), lake.checkpoint(name), lake.schema_dir(zone),
+                hints=LANDING_HINTS, order=order, max_files_per_trigger=max_files_per_trigger,
+            ))
+    finally:
+        run_all_to_end(queries)
+    for _, _, name, _ in zones:
         if _has_rows(spark, lake.table_dir(name)):
             _register(spark, lake, name, lake.table_dir(name))
 
@@ -140,10 +146,14 @@ def refresh_silver(
         ("bronze_orders", "silver_orders", silver.silver_orders, silver.project_orders, order_rules),
         ("bronze_customers", "silver_customers", silver.silver_customers, silver.project_customers, customer_rules),
     )
+    # The four streams (cleaning and rule audit per entity) only read the finished
+    # bronze tables, so they all run at once.
+    queries, produced = [], []
     for source, name, clean, project, rules in flows:
         if not _has_rows(spark, lake.table_dir(source)):
             continue
-        queries = [
+        produced.append(name)
+        queries += [
             feed_table(
                 spark, lake.table_dir(source), lake.table_dir(name), lake.checkpoint(name),
                 lambda df, c=clean, r=rules: c(df, r),
@@ -155,8 +165,8 @@ def refresh_silver(
                 lake.rules_dir(name), lake.quarantine_dir(name), lake.checkpoint(f"{name}_rules"),
             ),
         ]
-        for query in queries:
-            run_to_end(query)
+    run_all_to_end(queries)
+    for name in produced:
         if _has_rows(spark, lake.table_dir(name)):
             _register(spark, lake, name, lake.table_dir(name))
 
@@ -186,9 +196,14 @@ def refresh_gold(spark: SparkSession, lake: Lakehouse, as_of: dt.date | str | No
         "gold_customer_360": gold.customer_360(orders, customers, as_of),
         "gold_product_performance": gold.product_performance(orders),
     }
-    for name, df in outputs.items():
-        comment, layer = DATASETS[name]
-        tables.replace_table(df, lake.table(name), lake.table_dir(name), comment, {"quality": layer})
+    # The three aggregates are independent jobs: write their new folders at once, then
+    # switch the catalog pointers one by one.
+    with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
+        written = dict(zip(outputs, pool.map(
+            lambda item: tables.write_version(item[1], lake.table_dir(item[0])), outputs.items()
+        )))
+    for name, path in written.items():
+        _register(spark, lake, name, path)
 
 
 def quality_rows(spark: SparkSession, lake: Lakehouse, as_of: dt.date | str | None = None) -> DataFrame:
