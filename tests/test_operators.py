@@ -12,11 +12,12 @@ import math
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tillhouse.functions import iso_date, iso_timestamp, lenient_decimal, lenient_int, title_words
 from tillhouse.operators import expectations as ex
 from tillhouse.operators.latest import latest_per_key
-from tillhouse.operators.profiling import describe_columns, drop_missing, null_profile
+from tillhouse.operators.profiling import describe_columns, drop_missing, null_profile, partition_sizes
 from tillhouse.operators.tables import append_checked, create_empty_table
 from tillhouse.plans.relational import name_self_join
 from tillhouse.sources.rest import product_rows, quarantined_pages
@@ -190,6 +191,14 @@ def test_describe_columns_against_brute_force(profile_input):
     assert (categ["count"], categ["min_value"], categ["max_value"], categ["mean"]) == (4, "Men", "Women", None)
 
 
+def test_partition_sizes_cover_every_row_once(spark):
+    rows = spark.range(0, 1003, numPartitions=3).withColumn("id", F.col("id") % 7)
+    sizes = {r["partition_id"]: r["rows"] for r in partition_sizes(rows, 5).collect()}
+    assert set(sizes) <= set(range(5))
+    assert sum(sizes.values()) == 1003
+    assert max(sizes.values()) - min(sizes.values()) <= 3
+
+
 def test_append_checked_refuses_rows_missing_required_columns(spark, tmp_path):
     name = "default.audit_test_log"
     create_empty_table(spark, name, "user_id STRING NOT NULL, action STRING NOT NULL, note STRING", str(tmp_path / "log"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.operators import profiling
 from tillhouse.plans import relational
 from tillhouse.sources import feeds
 
@@ -11,6 +12,7 @@ from tillhouse.sources import feeds
 DEFAULT_CITY = "Josaka"
 SALARY_CONDITION = "Salary=7600"
 DEFAULT_DEPARTMENT = "Operations"
+STAFF_PARTITIONS = 5
 
 
 def _staff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,3 +101,8 @@ def department_members(
     spark: SparkSession, data_dir: str, department: str = DEFAULT_DEPARTMENT
 ) -> DataFrame:
     return relational.department_members(_staff(spark, data_dir), department)
+
+
+def partition_sizes(spark: SparkSession, data_dir: str, partitions: int = STAFF_PARTITIONS) -> DataFrame:
+    """Rows per partition when the staff list is spread over ``partitions`` partitions."""
+    return profiling.partition_sizes(_staff(spark, data_dir), partitions)

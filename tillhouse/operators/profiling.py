@@ -68,3 +68,16 @@ def describe_columns(df: DataFrame) -> DataFrame:
             )
         )
     return df.agg(*aggs).select(F.inline(F.array(*rows)))
+
+
+def partition_sizes(df: DataFrame, partitions: int) -> DataFrame:
+    """Rows in each partition after spreading ``df`` round-robin over ``partitions``.
+
+    Shows how evenly a layout spreads the data.  The per-partition count is a
+    partial aggregation in each task, so only one small row per partition is shuffled.
+    """
+    return (
+        df.repartition(partitions)
+        .groupBy(F.spark_partition_id().alias("partition_id"))
+        .agg(F.count("*").alias("rows"))
+    )
