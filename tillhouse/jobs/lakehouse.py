@@ -82,6 +82,11 @@ def expectation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.unionByName(customers)
 
 
+def rule_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per dataset, landing day and quality rule: rows, passed, failed and pass rate."""
+    return silver.rule_trend(bronze_order_rows(spark, data_dir), bronze_customer_rows(spark, data_dir))
+
+
 def rejected_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed orders that silver drops, with every drop rule each one fails."""
     return silver.rejected_orders(feeds.order_feed(spark, data_dir))

@@ -79,18 +79,23 @@ def keep_valid(df: DataFrame, rules: Sequence[Expectation]) -> DataFrame:
     return df.filter(cond)
 
 
-def rule_counts(df: DataFrame, dataset: str, rules: Sequence[Expectation]) -> DataFrame:
+def rule_counts(
+    df: DataFrame, dataset: str, rules: Sequence[Expectation], by: Sequence[Column] = ()
+) -> DataFrame:
     """One row per rule: ``dataset, rule, action, passed, failed`` over all rows of ``df``.
 
-    A single global aggregation computes every count; the result is unpivoted with
-    ``inline`` so it needs no second pass.
+    A single aggregation computes every count; the result is unpivoted with
+    ``inline`` so it needs no second pass.  With ``by`` the counts are per group and
+    the group columns lead each row; the aggregation is partial in every task, so
+    only one row per group and task is shuffled, however many rows a group holds.
     """
     aggs = []
     for i, rule in enumerate(rules):
         ok = rule.passes()
         aggs.append(F.count_if(ok).alias(f"p{i}"))
         aggs.append(F.count_if(~ok).alias(f"f{i}"))
-    totals = df.agg(*aggs)
+    totals = df.groupBy(*by).agg(*aggs) if by else df.agg(*aggs)
+    keys = [c for c in totals.columns if c not in {f"{k}{i}" for i in range(len(rules)) for k in "pf"}]
     rows = F.array(
         *[
             F.struct(
@@ -103,7 +108,7 @@ def rule_counts(df: DataFrame, dataset: str, rules: Sequence[Expectation]) -> Da
             for i, rule in enumerate(rules)
         ]
     )
-    return totals.select(F.inline(rows))
+    return totals.select(*keys, F.inline(rows))
 
 
 def failed_rule_names(rules: Sequence[Expectation]) -> Column:

@@ -181,6 +181,27 @@ def customer_rule_counts(bronze: DataFrame, rules=CUSTOMER_RULES) -> DataFrame:
     return rule_counts(project_customers(bronze), "silver_customers", rules)
 
 
+def rule_trend(bronze_orders: DataFrame, bronze_customers: DataFrame) -> DataFrame:
+    """Share of landed rows passing each silver rule, per dataset and landing day.
+
+    A feed whose quality drifts shows up as a falling ``pass_rate`` for one rule over
+    days.  Each feed is one grouped aggregation keyed by landing day.
+    """
+    day = F.to_date("landed_at").alias("landed_date")
+    parts = [
+        rule_counts(project_orders(bronze_orders, keep=["landed_at"]), "silver_orders", ORDER_RULES, [day]),
+        rule_counts(
+            project_customers(bronze_customers, keep=["landed_at"]), "silver_customers", CUSTOMER_RULES, [day]
+        ),
+    ]
+    counts = parts[0].unionByName(parts[1])
+    rows = F.col("passed") + F.col("failed")
+    return counts.select(
+        "dataset", "landed_date", "rule", "action", rows.alias("rows"), "passed", "failed",
+        F.round(F.col("passed") / rows, 4).alias("pass_rate"),
+    )
+
+
 def _rejected(raw: DataFrame, columns: list[Column], rules) -> DataFrame:
     raw_columns = raw.columns
     drops = of_action(rules, "drop")
