@@ -27,20 +27,32 @@ def duplicate_order_ids(
 ) -> DataFrame:
     """Order ids landed more than once, telling exact re-sends from conflicting records.
 
-    ``identical`` compares the smallest and the greatest record of the id (NULL
-    equal to NULL), which needs only partial aggregates instead of a distinct count.
+    Most ids land once, so the ids seen twice or more are found first from the
+    ``order_id`` column alone; only their rows are read in full.  ``identical``
+    compares the smallest and the greatest record of the id (NULL equal to NULL),
+    computed per landing file and then per id, so every step is a partial
+    aggregation and a hot id spread over many files is split by file.
     """
-    record = F.struct(*[F.col(c) for c in record_columns])
+    keyed = order_feed.filter(F.col("order_id").isNotNull())
+    repeated = (
+        keyed.groupBy("order_id").agg(F.count(F.lit(1)).alias("copies"))
+        .filter(F.col("copies") >= 2)
+        .select("order_id")
+    )
+    record = F.struct(*[F.col(c) for c in record_columns if c != "order_id"])
+    per_file = (
+        keyed.join(repeated, "order_id", "left_semi")
+        .groupBy("order_id", "source_file")
+        .agg(F.count(F.lit(1)).alias("_rows"), F.min(record).alias("_lo"), F.max(record).alias("_hi"))
+    )
     return (
-        order_feed.filter(F.col("order_id").isNotNull())
-        .groupBy("order_id")
+        per_file.groupBy("order_id")
         .agg(
-            F.count(F.lit(1)).alias("copies"),
-            F.count_distinct("source_file").alias("files"),
-            F.min(record).alias("_lo"),
-            F.max(record).alias("_hi"),
+            F.sum("_rows").alias("copies"),
+            F.count("source_file").alias("files"),
+            F.min("_lo").alias("_lo"),
+            F.max("_hi").alias("_hi"),
         )
-        .filter(F.col("copies") >= 2)
         .select("order_id", "copies", "files", F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical"))
     )
 
