@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import math
+import random
 from collections import Counter
 
 import pytest
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions import iso_date, iso_timestamp, lenient_decimal, lenient_int, title_words
 from tillhouse.operators import expectations as ex
 from tillhouse.operators.latest import latest_per_key
+from tillhouse.operators.numbering import number_within
 from tillhouse.operators.profiling import describe_columns, drop_missing, null_profile, partition_sizes
 from tillhouse.operators.tables import append_checked, create_empty_table
 from tillhouse.plans.relational import name_self_join
@@ -191,6 +193,30 @@ def test_describe_columns_against_brute_force(profile_input):
     assert (categ["count"], categ["min_value"], categ["max_value"], categ["mean"]) == (4, "Men", "Women", None)
 
 
+def test_number_within_splits_a_hot_key_and_matches_brute_force(spark):
+    rng = random.Random(7)
+    rows = []
+    for i in range(900):
+        key = "hot" if i % 3 else rng.choice(["a", "b", None, "c"])
+        rows.append((key, rng.choice([None, 1, 2, 3, 5, 8]), f"n{rng.randint(0, 40)}"))
+    df = spark.createDataFrame(rows, "k string, v int, name string")
+    previous = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        numbered = number_within(df, ["k"], [F.col("v").asc_nulls_first(), F.col("name").asc()], partitions=6)
+        got = Counter(tuple(r) for r in numbered.collect())
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", previous)
+    groups: dict = {}
+    for r in rows:
+        groups.setdefault(r[0], []).append(r)
+    expected = Counter()
+    for group in groups.values():
+        group.sort(key=lambda r: (r[1] is not None, r[1] or 0, r[2]))
+        expected.update((*r, i) for i, r in enumerate(group, 1))
+    assert got == expected
+
+
 def test_partition_sizes_cover_every_row_once(spark):
     rows = spark.range(0, 1003, numPartitions=3).withColumn("id", F.col("id") % 7)
     sizes = {r["partition_id"]: r["rows"] for r in partition_sizes(rows, 5).collect()}

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators import tables
 from tillhouse.operators.latest import asc_nulls_last_key, desc_nulls_last_key, latest_per_key
+from tillhouse.operators.numbering import number_within
 
 PRODUCT_FIELDS = ["id", "title", "description", "price"]
 # Upper price bound (inclusive) of the rows the sync keeps, and the id it deletes.
@@ -23,9 +24,12 @@ def _rank_order():
 
 
 def rank_within_id(products: DataFrame) -> DataFrame:
-    """Number rows within each id from the highest price down; every row is kept."""
-    w = Window.partitionBy("id").orderBy(*_rank_order())
-    return products.select(*PRODUCT_FIELDS, F.row_number().over(w).alias("rank"))
+    """Number rows within each id from the highest price down; every row is kept.
+
+    Numbered by :func:`number_within`, so an id holding most rows is still spread
+    over many tasks.
+    """
+    return number_within(products.select(*PRODUCT_FIELDS), ["id"], _rank_order(), name="rank")
 
 
 def best_per_id(products: DataFrame) -> DataFrame:

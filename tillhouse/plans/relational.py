@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.numbering import number_within
+
 # Salary above which an employee is labelled High (equal is Low).
 HIGH_SALARY = 7500
 BONUS_RATE = 0.1
@@ -133,11 +135,13 @@ def top_salaries(staff: DataFrame, k: int = 3) -> DataFrame:
 
 
 def salary_row_number(staff: DataFrame) -> DataFrame:
-    """Number rows within each department by ascending salary (NULL first), then name."""
-    w = Window.partitionBy("department").orderBy(
-        F.col("salary").asc_nulls_first(), F.col("name").asc()
-    )
-    return staff.withColumn("row_number", F.row_number().over(w))
+    """Number rows within each department by ascending salary (NULL first), then name.
+
+    Numbered by :func:`number_within`, so one department holding most of the staff
+    is still spread over many tasks.
+    """
+    order = [F.col("salary").asc_nulls_first(), F.col("name").asc()]
+    return number_within(staff, ["department"], order, name="row_number")
 
 
 def nth_highest_salary(staff: DataFrame, n: int = 2) -> DataFrame:
