@@ -21,7 +21,7 @@ from tillhouse.operators.latest import latest_per_key
 from tillhouse.operators.numbering import number_within
 from tillhouse.operators.profiling import describe_columns, drop_missing, null_profile, partition_sizes
 from tillhouse.operators.tables import append_checked, create_empty_table
-from tillhouse.plans.relational import name_self_join
+from tillhouse.plans.relational import expand_copies, name_self_join
 from tillhouse.sources.rest import product_rows, quarantined_pages
 
 RULES = (
@@ -217,6 +217,15 @@ def test_number_within_splits_a_hot_key_and_matches_brute_force(spark):
     assert got == expected
 
 
+def test_expand_copies_splits_large_rows_and_keeps_counts(spark):
+    df = spark.createDataFrame(
+        [("a", 1), ("b", 7), ("c", 25), ("d", 0), (None, 10)], "k string, n bigint"
+    )
+    got = Counter(r["k"] for r in expand_copies(df, "n", chunk_rows=4).collect())
+    assert got == Counter({"a": 1, "b": 7, "c": 25, None: 10})
+    assert expand_copies(df, "n", chunk_rows=4).columns == ["k"]
+
+
 def test_partition_sizes_cover_every_row_once(spark):
     rows = spark.range(0, 1003, numPartitions=3).withColumn("id", F.col("id") % 7)
     sizes = {r["partition_id"]: r["rows"] for r in partition_sizes(rows, 5).collect()}
