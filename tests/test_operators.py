@@ -226,6 +226,25 @@ def test_expand_copies_splits_large_rows_and_keeps_counts(spark):
     assert expand_copies(df, "n", chunk_rows=4).columns == ["k"]
 
 
+def test_number_within_two_keys_with_null_integers(spark):
+    rng = random.Random(11)
+    rows = [
+        (rng.choice([None, 1, 2]), rng.choice([None, "x", "y"]), rng.randint(0, 9), i)
+        for i in range(400)
+    ]
+    df = spark.createDataFrame(rows, "a bigint, b string, price int, seq int")
+    order = [F.col("price").desc(), F.col("seq").asc()]
+    got = Counter(tuple(r) for r in number_within(df, ["a", "b"], order, name="n", partitions=5).collect())
+    groups: dict = {}
+    for r in rows:
+        groups.setdefault((r[0], r[1]), []).append(r)
+    expected = Counter()
+    for group in groups.values():
+        group.sort(key=lambda r: (-r[2], r[3]))
+        expected.update((*r, i) for i, r in enumerate(group, 1))
+    assert got == expected
+
+
 def test_partition_sizes_cover_every_row_once(spark):
     rows = spark.range(0, 1003, numPartitions=3).withColumn("id", F.col("id") % 7)
     sizes = {r["partition_id"]: r["rows"] for r in partition_sizes(rows, 5).collect()}
