@@ -17,6 +17,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.llm.shared import block_count, text_slices
 
@@ -179,6 +180,24 @@ def remove_repeats(
     A NULL text has no words and stays NULL.  A row without an id is left whole.  Rows
     repeated under one id are one document.
     """
+    return _cut_repeats(docs, id_col, text_col, window_words, []).withColumnRenamed("id", id_col)
+
+
+def remove_repeated_passages(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window_words: int = WINDOW_WORDS
+) -> DataFrame:
+    """``docs`` in its own columns, with the words left by :func:`remove_repeats` as texts."""
+    others = [c for c in docs.columns if c not in (id_col, text_col)]
+    cut = _cut_repeats(docs, id_col, text_col, window_words, others)
+    source = {id_col: "id", text_col: "kept_text"} | {c: f"carried{i}" for i, c in enumerate(others)}
+    return cut.select(*[F.col(source[c]).alias(c) for c in docs.columns])
+
+
+def _cut_repeats(docs: DataFrame, id_col: str, text_col: str, k: int, others: list[str]) -> DataFrame:
+    """The result of :func:`remove_repeats`, and the columns ``others`` as ``carried0`` and on."""
+    carried = [F.col(f"`{c}`").alias(f"carried{i}") for i, c in enumerate(others)]
+    names = [f"carried{i}" for i in range(len(others))]
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"), *carried)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -196,18 +215,15 @@ def remove_repeats(
             texts, totals, removed, digests = zip(*out)
             yield pa.record_batch(
                 [batch.column("id"), pa.array(texts, pa.binary()).cast(pa.string()), pa.array(totals, pa.int64()),
-                 pa.array(removed, pa.int64()), pa.array(digests)],
-                names=["id", "kept_text", "n_words", "n_removed", "kept_sha256"],
+                 pa.array(removed, pa.int64()), pa.array(digests), *(batch.column(c) for c in names)],
+                names=["id", "kept_text", "n_words", "n_removed", "kept_sha256", *names],
             )
 
     ranges = (
-        find_repeats(docs, id_col, text_col, window_words)
+        find_repeats(docs, id_col, text_col, k)
         .groupBy("id")
         .agg(F.collect_set(F.struct("first", "stop")).alias("ranges"))
     )
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
-    return (
-        rows.join(ranges, "id", "left")
-        .mapInArrow(cut, "id long, kept_text string, n_words long, n_removed long, kept_sha256 string")
-        .withColumnRenamed("id", id_col)
-    )
+    result = StructType.fromDDL("id long, kept_text string, n_words long, n_removed long, kept_sha256 string")
+    result = StructType(result.fields + rows.select(names).schema.fields)
+    return rows.join(ranges, "id", "left").mapInArrow(cut, result)
