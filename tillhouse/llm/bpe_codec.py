@@ -25,7 +25,9 @@ from tillhouse.llm.shared import block_count, text_slices
 
 # How byte-level BPE vocabularies split text before merging bytes.
 PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-BLOCK_BYTES = 24 << 20
+BLOCK_BYTES = 32 << 20
+# Encoded words a task collects before it sends them to their blocks.
+SENT_WORDS = 1 << 18
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -46,6 +48,23 @@ def _documents(packed: pa.Table) -> Iterator[pa.RecordBatch]:
         yield from pa.ipc.open_stream(data.as_buffer())
 
 
+def _pack_words(words: list[str], ids: list[bytes]) -> bytes:
+    """Encoded words as one compressed string: lengths, then the words, then their ids."""
+    lengths = np.array([(len(w), len(i)) for w, i in zip(words, ids)], "<u4").T
+    raw = lengths.tobytes() + b"".join(ids) + "".join(words).encode()
+    return np.array([len(words), len(raw)], "<u4").tobytes() + pa.compress(raw, "zstd", asbytes=True)
+
+
+def _unpack_words(packed: bytes) -> Iterator[tuple[str, bytes]]:
+    n, size = np.frombuffer(packed, "<u4", 2).tolist()
+    raw = pa.decompress(packed[8:], size, "zstd", asbytes=True)
+    letters, widths = np.frombuffer(raw, "<u4", 2 * n).reshape(2, n)
+    stops = (8 * n + np.cumsum(widths, dtype=np.int64)).tolist()
+    words, ends = raw[stops[-1] :].decode(), np.cumsum(letters).tolist()
+    for a, b, c, d in zip([0, *ends], ends, [8 * n, *stops], stops):
+        yield words[a:b], raw[c:d]
+
+
 def encode_documents(
     docs: DataFrame, ranks_file: str, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -92,18 +111,33 @@ def _encode(docs: DataFrame, ranks_file: str, id_col: str, text_col: str, digest
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = tiktoken.Encoding("words", pat_str=PRE_TOKEN, mergeable_ranks=read_ranks(ranks_file), special_tokens={})
+
+        def send(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+            """One row per block; sorted words compress best."""
+            table = pa.Table.from_batches(held).sort_by([("block", "ascending"), ("word", "ascending")])
+            numbers = table.column("block").to_numpy()
+            cuts = [0, *(np.flatnonzero(np.diff(numbers)) + 1).tolist(), len(numbers)]
+            words, ids = table.column("word").to_pylist(), table.column("ids").to_pylist()
+            packed = [_pack_words(words[a:b], ids[a:b]) for a, b in zip(cuts, cuts[1:])]
+            return pa.record_batch([pa.array(numbers[cuts[:-1]]), pa.array(packed, pa.binary())], names=["block", "words"])
+
+        held, size = [], 0
         for batch in batches:
             ids = [np.array(codec.encode_ordinary(w), "<u4").tobytes() for w in batch.column("word").to_pylist()]
-            held = batch.column("blocks")
-            rows = pc.list_parent_indices(held)
-            yield pa.record_batch(
-                [pc.list_flatten(held), batch.column("word").take(rows), pa.array(ids, pa.binary()).take(rows)],
-                names=["block", "word", "ids"],
-            )
+            blocks = batch.column("blocks")
+            rows = pc.list_parent_indices(blocks)
+            columns = [pc.list_flatten(blocks), batch.column("word").take(rows), pa.array(ids, pa.binary()).take(rows)]
+            held.append(pa.record_batch(columns, names=["block", "word", "ids"]))
+            size += len(rows)
+            if size >= SENT_WORDS:
+                yield send(held)
+                held, size = [], 0
+        if size:
+            yield send(held)
 
     def assemble(packed: pa.Table, encoded: pa.Table) -> pa.Table:
         find = regex.compile(PRE_TOKEN).findall
-        ids_of = dict(zip(encoded.column("word").to_pylist(), encoded.column("ids").to_pylist()))
+        ids_of = {word: ids for part in encoded.column("words") for word, ids in _unpack_words(part.as_py())}
         bytes_of = {rank: token for token, rank in read_ranks(ranks_file).items()}
         out = []
         for batch in _documents(packed):
@@ -128,7 +162,7 @@ def _encode(docs: DataFrame, ranks_file: str, id_col: str, text_col: str, digest
         .applyInArrow(distinct_words, "block long, word string")
         .groupBy("word")
         .agg(F.collect_list("block").alias("blocks"))
-        .mapInArrow(encode, "block long, word string, ids binary")
+        .mapInArrow(encode, "block long, words binary")
     )
     return (
         packed.groupBy("block")
