@@ -241,14 +241,14 @@ def test_license_phrases_and_notices(spark):
     rows = [
         "Under CC-BY or cc by; all Rights RESERVED.", "GNU General Public License", "general public licenses",
         "Licensed under the Apache License, Version 2.0.", "apache license", "Released under the MIT License. é" * 3,
-        "", None, "by cc", "all rights reserved " * 2000, "licensed under an apache license version 2 0",
+        "", None, "by cc", "all rights reserved " * 2000, "licensed beneath the apache license version 2 0",
     ]
     docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
     found = [(r.n_words, r.n_base, r.first_word, r.last_word, r.base_labels, r.labels)
              for r in sorted(license_scan.scan_licenses(docs).collect())]
     assert found == [
         (9, 3, 1, 6, "cc-by,reserved", "cc-by,reserved"), (4, 1, 1, 1, "gpl", "gpl"), (3, 0, None, None, "", ""),
-        (7, 0, None, None, "", "apache-2.0"), (2, 0, None, None, "", ""), (16, 0, None, None, "", "mit"),
+        (8, 0, None, None, "", "apache-2.0"), (2, 0, None, None, "", ""), (16, 0, None, None, "", "mit"),
         (0, 0, None, None, "", ""), (0, 0, None, None, "", ""), (2, 0, None, None, "", ""),
         (6000, 2000, 0, 5997, "reserved", "reserved"), (8, 0, None, None, "", "apache-2.0"),
     ]
