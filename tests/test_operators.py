@@ -8,21 +8,27 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import json
 import math
 import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions import iso_date, iso_timestamp, lenient_decimal, lenient_int, title_words
+from tillhouse.jobs import lakehouse
+from tillhouse.jobs.incremental import lakehouse as make_lakehouse
 from tillhouse.operators import expectations as ex
 from tillhouse.operators.latest import latest_per_key
 from tillhouse.operators.numbering import number_within
 from tillhouse.operators.profiling import describe_columns, drop_missing, null_profile, partition_sizes
 from tillhouse.operators.tables import append_checked, create_empty_table
-from tillhouse.plans.relational import expand_copies, name_self_join
+from tillhouse.plans.relational import name_self_join
 from tillhouse.sources.rest import product_rows, quarantined_pages
+from tillhouse.streaming.ingest import landing_schema
+from tillhouse.streaming.refresh import refresh
 
 RULES = (
     ex.Expectation("has_id", "id IS NOT NULL", "drop"),
@@ -203,7 +209,7 @@ def test_number_within_splits_a_hot_key_and_matches_brute_force(spark):
     previous = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     try:
-        numbered = number_within(df, ["k"], [F.col("v").asc_nulls_first(), F.col("name").asc()], partitions=6)
+        numbered = number_within(df, ["k"], "v", [F.col("v").asc_nulls_first(), F.col("name").asc()])
         got = Counter(tuple(r) for r in numbered.collect())
     finally:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", previous)
@@ -217,15 +223,6 @@ def test_number_within_splits_a_hot_key_and_matches_brute_force(spark):
     assert got == expected
 
 
-def test_expand_copies_splits_large_rows_and_keeps_counts(spark):
-    df = spark.createDataFrame(
-        [("a", 1), ("b", 7), ("c", 25), ("d", 0), (None, 10)], "k string, n bigint"
-    )
-    got = Counter(r["k"] for r in expand_copies(df, "n", chunk_rows=4).collect())
-    assert got == Counter({"a": 1, "b": 7, "c": 25, None: 10})
-    assert expand_copies(df, "n", chunk_rows=4).columns == ["k"]
-
-
 def test_number_within_two_keys_with_null_integers(spark):
     rng = random.Random(11)
     rows = [
@@ -234,7 +231,7 @@ def test_number_within_two_keys_with_null_integers(spark):
     ]
     df = spark.createDataFrame(rows, "a bigint, b string, price int, seq int")
     order = [F.col("price").desc(), F.col("seq").asc()]
-    got = Counter(tuple(r) for r in number_within(df, ["a", "b"], order, name="n", partitions=5).collect())
+    got = Counter(tuple(r) for r in number_within(df, ["a", "b"], "price", order, name="n").collect())
     groups: dict = {}
     for r in rows:
         groups.setdefault((r[0], r[1]), []).append(r)
@@ -302,3 +299,57 @@ def test_rest_pages_to_rows_and_quarantine(spark):
 def test_rule_counts_is_one_aggregation(rule_input):
     plan = ex.rule_counts(rule_input, "t", RULES)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange hashpartitioning" not in plan
+
+
+def test_row_numbers_survive_coalesce_union_and_no_exchange_reuse(spark):
+    rows = [("hot" if i % 3 else None, [None, 1.5, float("nan"), 2.0][i % 4], i) for i in range(300)]
+    df = spark.createDataFrame(rows, "k string, v double, seq int")
+    order = [F.col("v").asc_nulls_first(), F.col("seq").asc()]
+    plain = F.row_number().over(Window.partitionBy("k").orderBy(*order))
+    expected = Counter(map(str, df.withColumn("n", plain).collect()))
+    numbered = number_within(df, ["k"], "v", order, name="n")
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        assert Counter(map(str, numbered.coalesce(1).collect())) == expected
+        assert Counter(map(str, numbered.union(numbered).collect())) == expected + expected
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+
+
+def test_fail_gate_stops_the_run_and_writes_nothing(spark, small_dir):
+    with pytest.raises(ex.ExpectationFailed, match="valid_order_date"):
+        lakehouse.expect_fail_gate(spark, small_dir)
+    passed = lakehouse.expect_fail_gate(spark, small_dir, "order_id IS NOT NULL OR order_id IS NULL", "any")
+    assert passed.count() == lakehouse.silver_orders(spark, small_dir).count()
+
+
+def test_product_fields_of_another_json_type_are_null(spark):
+    body = '{"products":[{"id":1,"title":5,"description":true,"price":"NaN"},{"id":2,"title":"a","price":3}]}'
+    pages = spark.createDataFrame([(1, 200, body)], "page_id bigint, status int, body string")
+    assert sorted(tuple(r)[1:] for r in product_rows(pages).collect()) == [(1, None, None, None), (2, "a", None, 3.0)]
+
+
+def test_landing_schema_takes_late_fields_and_survives_a_kill(spark, tmp_path):
+    zone, schema_dir = tmp_path / "zone", tmp_path / "schema"
+    zone.mkdir()
+    schema_dir.mkdir()  # what a run killed while storing the schema leaves behind
+    declared = "id string, note string"
+    assert landing_schema(spark, str(zone), str(schema_dir), declared=declared).fieldNames() == ["id", "note"]
+    (zone / "1.json").write_text('{"id": "a"}\n')
+    for _ in range(2):
+        assert landing_schema(spark, str(zone), str(schema_dir), declared=declared).fieldNames() == ["id", "note"]
+    assert landing_schema(spark, str(zone), str(schema_dir)).fieldNames() == ["id"]
+
+
+def test_refresh_with_one_empty_zone(spark, tmp_path):
+    orders, customers = tmp_path / "orders", tmp_path / "customers"
+    orders.mkdir()
+    customers.mkdir()
+    record = {"order_id": "ORD_1", "customer_id": "CUST_1", "product_id": "PROD_1", "quantity": 1.0, "unit_price": 2.0,
+              "total_amount": 2.0, "order_date": "2025-01-02", "order_timestamp": "2025-01-02T03:04:05.000000",
+              "status": "Completed"}
+    (orders / "1.json").write_text(json.dumps(record) + "\n")
+    lake = make_lakehouse(str(tmp_path / "lake"), str(orders), str(customers), "one_empty_zone")
+    counts = {r[0]: r["row_count"] for r in refresh(spark, lake, "2025-02-01").collect()}
+    assert counts["silver_orders"] == counts["gold_daily_sales"] == 1
+    assert counts["silver_customers"] == 0

@@ -9,7 +9,6 @@ pipeline give the same rows.
 from __future__ import annotations
 
 import datetime as dt
-import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +16,6 @@ from pyspark.sql import functions as F
 from tillhouse.operators import tables
 from tillhouse.operators.expectations import (
     Expectation,
-    ExpectationFailed,
     all_pass,
     check_fail_rules,
 )
@@ -127,24 +125,18 @@ def expect_fail_gate(
     predicate: str = DEFAULT_GATE_RULE.predicate,
     rule_name: str = DEFAULT_GATE_RULE.name,
 ) -> DataFrame:
-    """Gate the silver orders table on a fail rule; no rows when the gate stops the run.
+    """Publish the silver orders table if every row passes a fail rule.
 
-    The error is reported through Spark's log and the job returns an empty frame of
-    the silver schema; call :func:`publish_silver_orders` directly to handle the
-    exception yourself.
+    Otherwise :class:`ExpectationFailed` names the rule and the number of failing rows,
+    and nothing is written.
     """
     run_dir = new_run_dir(spark, "silver-gate")
     schema = f"gate_{run_dir.rsplit('-', 1)[-1]}"
     tables.ensure_schema(spark, schema)
     rule = Expectation(rule_name, predicate, "fail")
-    try:
-        return publish_silver_orders(
-            spark, bronze_order_rows(spark, data_dir), f"{schema}.silver_orders",
-            f"{run_dir}/silver_orders", (rule,),
-        )
-    except ExpectationFailed as failure:
-        logging.getLogger("tillhouse").warning(str(failure))
-        return silver_orders(spark, data_dir).limit(0)
+    return publish_silver_orders(
+        spark, bronze_order_rows(spark, data_dir), f"{schema}.silver_orders", f"{run_dir}/silver_orders", (rule,)
+    )
 
 
 def customer_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,195 +1,39 @@
 """Row numbers within groups that stay balanced when one group holds most rows.
 
 ``row_number()`` over ``Window.partitionBy(keys)`` sends every row of a group to one
-task and buffers the group there, so a key holding a third of all rows becomes one
-huge task.  :func:`number_within` gives the same numbers without that:
-
-1. The rows are range-partitioned and sorted on ``(keys, order, row hash)``.  The
-   range bounds are sampled, so a large group is cut across many partitions.
-2. One Arrow-batched pass per partition numbers the rows of each run of equal keys
-   and marks the partition's first run; a second pass over the same (reused)
-   shuffle output records the first and last run of every partition with its size.
-3. A run that continues from earlier partitions is shifted by the rows its key has
-   there.  That offset table holds at most one row per partition, so it is
-   broadcast with a size bound fixed by the partition count, never by the data.
+task.  :func:`number_within` numbers the rows of each group and first order value by
+themselves, and adds the group's rows with earlier values, counted by a partial
+aggregation.  Only rows that share both the keys and that value meet in one task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from functools import reduce
 
-import pandas as pd
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-_TIE = "_nw_tie"
-_PID = "_nw_pid"
-_LOCAL = "_nw_local"
-_FIRST = "_nw_first_run"
-_COUNT = "_nw_rows"
-_LAST = "_nw_last_run"
-_OFFSET = "_nw_offset"
-
-
-def _key_runs():
-    """Helpers for the per-partition passes, made as closures so tasks receive them
-    with the pass itself instead of importing this package on the executors."""
-
-    def same_as_previous(keys: pd.DataFrame, previous: tuple | None) -> pd.Series:
-        """Per row: whether its keys equal the row before (NULL equal to NULL)."""
-        same = pd.Series(True, index=keys.index)
-        for i, name in enumerate(keys.columns):
-            col = keys[name]
-            before = col.shift(1)
-            if previous is not None:
-                before = pd.concat([pd.Series([previous[i]], dtype=object), col.iloc[:-1].astype(object)])
-                before.index = col.index
-            equal = (col == before) | (col.isna() & before.isna())
-            same &= equal.fillna(False).astype(bool)
-        if previous is None:
-            same.iloc[0] = False
-        return same
-
-    def last_keys(keys: pd.DataFrame) -> tuple:
-        return tuple(keys.iloc[-1].tolist())
-
-    return same_as_previous, last_keys
-
-
-def _run_numbers(key_names: Sequence[str]):
-    """Per partition: rows with their number inside the run of equal keys."""
-    same_as_previous, last_keys = _key_runs()
-
-    def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pid = TaskContext.get().partitionId()
-        previous: tuple | None = None
-        carried = 0
-        first_open = True
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            keys = pdf[list(key_names)]
-            same = same_as_previous(keys, previous)
-            run_id = (~same).cumsum()
-            # run 0 continues the last run of the previous batch
-            local = pdf.groupby(run_id).cumcount().astype("int64") + 1 + (run_id == 0) * carried
-            first = pd.Series(False, index=pdf.index)
-            if first_open:
-                if previous is None or bool(same.iloc[0]):
-                    first = run_id == run_id.iloc[0]
-                first_open = bool(first.all())
-            out = pdf.drop(columns=[_TIE])
-            out[_PID] = pid
-            out[_LOCAL] = local.astype("int64")
-            out[_FIRST] = first.astype(bool)
-            carried = int(local.iloc[-1])
-            previous = last_keys(keys)
-            yield out
-
-    return number
-
-
-def _edge_runs(key_names: Sequence[str]):
-    """Per partition: its first and last run of equal keys, with their sizes."""
-    same_as_previous, last_keys = _key_runs()
-
-    def edges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pid = TaskContext.get().partitionId()
-        first_keys: tuple | None = None
-        first_rows = 0
-        first_open = True
-        previous: tuple | None = None
-        last_rows = 0
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            keys = pdf[list(key_names)]
-            same = same_as_previous(keys, previous)
-            run_id = (~same).cumsum()
-            if first_keys is None:
-                first_keys = tuple(keys.iloc[0].tolist())
-            if first_open:
-                head = run_id == run_id.iloc[0]
-                if previous is None or bool(same.iloc[0]):
-                    first_rows += int(head.sum())
-                    first_open = bool(head.all())
-                else:
-                    first_open = False
-            tail = run_id == run_id.iloc[-1]
-            if bool(tail.all()) and bool(same.iloc[0]):
-                last_rows += len(pdf)
-            else:
-                last_rows = int(tail.sum())
-            previous = last_keys(keys)
-        if first_keys is None:
-            return
-        if first_open:
-            rows = [(*first_keys, pid, first_rows, True, True)]
-        else:
-            rows = [(*first_keys, pid, first_rows, True, False), (*previous, pid, last_rows, False, True)]
-        yield pd.DataFrame(rows, columns=[*key_names, _PID, _COUNT, _FIRST, _LAST])
-
-    return edges
 
 
 def number_within(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column],
-    name: str = "row_number",
-    partitions: int | None = None,
+    df: DataFrame, keys: Sequence[str], first: str, order: Sequence[Column], name: str = "row_number"
 ) -> DataFrame:
     """``df`` plus ``name``: 1, 2, ... within each group of ``keys`` in ``order``.
 
-    Rows equal in keys and order get numbers in the order of a hash of the whole
-    row, so the result is the same on every run.  NULL keys form one group, as in
-    ``Window.partitionBy``.  ``partitions`` (default: the shuffle partition count)
-    sets how finely the sorted rows are cut.
+    ``first`` is the column that ``order`` sorts by first.  Rows equal in keys and order
+    get numbers in the order of a hash of the whole row.  NULL keys form one group, as
+    in ``Window.partitionBy``.
     """
-    spark = df.sparkSession
-    count = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sort = [F.col(k).asc_nulls_first() for k in keys] + list(order) + [F.col(_TIE).asc()]
-    ranged = (
-        df.withColumn(_TIE, F.xxhash64(*[F.col(c) for c in df.columns]))
-        .repartitionByRange(count, *sort)
-        .sortWithinPartitions(*sort)
-    )
-
-    key_fields = [df.schema[k] for k in keys]
-    numbered_schema = T.StructType(
-        list(df.schema.fields)
-        + [
-            T.StructField(_PID, T.IntegerType(), False),
-            T.StructField(_LOCAL, T.LongType(), False),
-            T.StructField(_FIRST, T.BooleanType(), False),
-        ]
-    )
-    edge_schema = T.StructType(
-        [T.StructField(f.name, f.dataType, True) for f in key_fields]
-        + [
-            T.StructField(_PID, T.IntegerType(), False),
-            T.StructField(_COUNT, T.LongType(), False),
-            T.StructField(_FIRST, T.BooleanType(), False),
-            T.StructField(_LAST, T.BooleanType(), False),
-        ]
-    )
-    numbered = ranged.mapInPandas(_run_numbers(keys), numbered_schema)
-    edges = ranged.mapInPandas(_edge_runs(keys), edge_schema)
-
-    # Rows of the same key in earlier partitions; at most two edge rows per partition.
-    before = Window.partitionBy(*keys).orderBy(_PID, F.col(_FIRST).asc()).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    offsets = (
-        edges.withColumn(_OFFSET, F.coalesce(F.sum(_COUNT).over(before), F.lit(0)))
-        .filter(F.col(_FIRST))
-        .select(_PID, _OFFSET)
-    )
-    shifted = F.col(_LOCAL) + F.when(F.col(_FIRST), F.col(_OFFSET)).otherwise(F.lit(0))
-    return (
-        numbered.join(F.broadcast(offsets), _PID, "left")
-        .withColumn(name, shifted.cast("int"))
-        .select(*df.columns, name)
+    parts = [*keys, first]
+    earlier = Window.partitionBy(*keys).orderBy(order[0]).rowsBetween(Window.unboundedPreceding, -1)
+    before = (
+        df.groupBy(*parts)
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .withColumn("_before", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)))
+        .select(*[F.col(c).alias(f"_part{i}") for i, c in enumerate(parts)], "_before")
     )
+    tie = F.xxhash64(*[F.col(c) for c in df.columns])
+    numbered = df.withColumn("_number", F.row_number().over(Window.partitionBy(*parts).orderBy(*order[1:], tie)))
+    same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_part{i}")) for i, c in enumerate(parts)])
+    total = (F.col("_number") + F.col("_before")).cast("int")
+    return numbered.join(before, same).select(*df.columns, total.alias(name))

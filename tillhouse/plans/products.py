@@ -29,7 +29,7 @@ def rank_within_id(products: DataFrame) -> DataFrame:
     Numbered by :func:`number_within`, so an id holding most rows is still spread
     over many tasks.
     """
-    return number_within(products.select(*PRODUCT_FIELDS), ["id"], _rank_order(), name="rank")
+    return number_within(products.select(*PRODUCT_FIELDS), ["id"], "price", _rank_order(), name="rank")
 
 
 def best_per_id(products: DataFrame) -> DataFrame:
@@ -72,5 +72,5 @@ def sync_products(
     tables.replace_table(kept, table, base_path, comment="Ranked API products up to the price bound")
     written = spark.read.parquet(tables.table_location(spark, table))
     tables.delete_where(spark, table, delete_predicate, base_path)
-    stored_ids = spark.table(table).select("id").distinct()
+    stored_ids = spark.table(table).select("id")
     return written.join(stored_ids, "id", "left_anti").select(*PRODUCT_FIELDS, "rank")

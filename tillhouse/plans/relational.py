@@ -87,49 +87,12 @@ def department_payroll(staff: DataFrame) -> DataFrame:
 def name_self_join(staff: DataFrame) -> DataFrame:
     """Each (name, salary) row paired with the department of every row of the same name.
 
-    A name on k rows yields k * k rows by definition.  Both sides are first reduced
-    to distinct values with their multiplicity (a partial aggregation, so repeated
-    rows are not shuffled), joined on the name, and only then expanded back to one
-    row per pair of input rows.
+    A name on k rows yields k * k rows by definition; adaptive execution splits the
+    join of a name with many rows.
     """
-    left = staff.groupBy(F.col("name").alias("a_name"), "salary").agg(F.count(F.lit(1)).alias("_na"))
-    right = staff.groupBy(F.col("name").alias("b_name"), "department").agg(F.count(F.lit(1)).alias("_nb"))
-    pairs = left.join(right, F.col("a_name") == F.col("b_name"), "inner").withColumn(
-        "_copies", F.col("_na") * F.col("_nb")
-    )
-    return expand_copies(pairs.drop("_na", "_nb"), "_copies")
-
-
-# Most rows one task expands from a single row before the work is split over tasks.
-EXPAND_CHUNK_ROWS = 100_000
-
-
-def expand_copies(df: DataFrame, copies: str, chunk_rows: int = EXPAND_CHUNK_ROWS) -> DataFrame:
-    """Each row of ``df`` repeated ``copies`` times (the column itself is dropped; rows
-    asking for none or a NULL count are left out).
-
-    Rows asking for at most ``chunk_rows`` copies are expanded where they are.  Larger
-    ones are first cut into chunks of ``chunk_rows``; only those small chunk rows are
-    spread over the tasks, and each task expands its own chunks, so a row asking for
-    billions of copies neither lands in one task nor overflows a 32-bit count.
-    """
-    columns = [c for c in df.columns if c != copies]
-    n = F.col(copies)
-    small = df.filter((n >= 1) & (n <= chunk_rows)).select(
-        *columns, F.explode(F.sequence(F.lit(1), n.cast("int"))).alias("_copy")
-    )
-    chunk = F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((n - 1) / chunk_rows).cast("bigint")))
-    # An explicit partition count: chunk rows are tiny, and a size-based coalesce
-    # would put them all back into one task.
-    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    chunks = (
-        df.filter(n > chunk_rows)
-        .select(*columns, n.alias("_n"), chunk.alias("_chunk"))
-        .repartition(tasks, F.xxhash64(*[F.col(c) for c in columns], F.col("_chunk")))
-    )
-    in_chunk = F.least(F.lit(chunk_rows).cast("bigint"), F.col("_n") - F.col("_chunk") * chunk_rows)
-    large = chunks.select(*columns, F.explode(F.sequence(F.lit(1), in_chunk.cast("int"))).alias("_copy"))
-    return small.unionByName(large).drop("_copy")
+    left = staff.select(F.col("name").alias("a_name"), "salary")
+    right = staff.select(F.col("name").alias("b_name"), "department")
+    return left.join(right, F.col("a_name") == F.col("b_name"), "inner")
 
 
 def _per_department(staff: DataFrame, measure, name: str) -> DataFrame:
@@ -174,7 +137,7 @@ def salary_row_number(staff: DataFrame) -> DataFrame:
     is still spread over many tasks.
     """
     order = [F.col("salary").asc_nulls_first(), F.col("name").asc()]
-    return number_within(staff, ["department"], order, name="row_number")
+    return number_within(staff, ["department"], "salary", order, name="row_number")
 
 
 def nth_highest_salary(staff: DataFrame, n: int = 2) -> DataFrame:

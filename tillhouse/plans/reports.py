@@ -79,11 +79,11 @@ def monthly_category_revenue(
 def orphan_orders(silver_orders: DataFrame, silver_customers: DataFrame) -> DataFrame:
     """Valid orders whose customer id matches no valid customer.
 
-    The customer side is reduced to distinct ids first; the anti join is left to
-    adaptive execution, which broadcasts a small id set and splits a hot order key
-    when it has to shuffle.
+    The anti join is left to adaptive execution, which broadcasts a small id set and
+    splits a hot order key when it has to shuffle.  An aggregation of the ids before the
+    join would keep it from splitting.
     """
-    known = silver_customers.select("customer_id").distinct()
+    known = silver_customers.select("customer_id")
     return (
         silver_orders.filter(F.col("customer_id").isNotNull())
         .join(known, "customer_id", "left_anti")

@@ -44,8 +44,20 @@ def product_rows(pages: DataFrame, ok_status: int = 200) -> DataFrame:
         "page_id", env.alias("_env"), F.col("body")
     ).filter(_is_object(F.col("body"), F.col("_env")))
     elements = readable.select("page_id", F.explode("_env.products").alias("_item"))
-    parsed = elements.select("page_id", F.from_json("_item", PRODUCT_SCHEMA).alias("_p"))
-    return parsed.select("page_id", *[F.col(f"_p.{c}").alias(c) for c in PRODUCT_COLUMNS])
+    parsed = elements.select(
+        "page_id", F.from_json("_item", PRODUCT_SCHEMA).alias("_p"), F.try_parse_json("_item").alias("_v")
+    )
+
+    def is_text(field: str) -> Column:
+        return F.schema_of_variant(F.try_variant_get("_v", f"$.{field}", "variant")) == "STRING"
+
+    # from_json would turn numbers into text, and the text "NaN" into a number.
+    typed = {
+        "title": F.when(is_text("title"), F.col("_p.title")),
+        "description": F.when(is_text("description"), F.col("_p.description")),
+        "price": F.when(~is_text("price"), F.col("_p.price")),
+    }
+    return parsed.select("page_id", *[typed.get(c, F.col(f"_p.{c}")).alias(c) for c in PRODUCT_COLUMNS])
 
 
 def quarantined_pages(pages: DataFrame, ok_status: int = 200) -> DataFrame:

@@ -49,7 +49,7 @@ def write_stored_schema(spark: SparkSession, schema: T.StructType, schema_dir: s
     (
         spark.createDataFrame([(schema.json(),)], "value string")
         .coalesce(1)
-        .write.mode("errorifexists")
+        .write.mode("append")  # a run killed while storing leaves a folder without data
         .text(schema_dir)
     )
 
@@ -90,13 +90,26 @@ def landing_schema(
     hints: dict[str, str] | None = None,
     order: Sequence[str] | None = None,
     options: dict[str, str] | None = None,
+    declared: str | None = None,
 ) -> T.StructType:
-    """The stored schema of a landing zone, inferring and storing it on the first run."""
+    """The stored schema of a landing zone, inferring and storing it on the first run.
+
+    Fields of ``declared`` (a DDL schema) that the stored schema lacks are added, so a
+    field first seen in a later file is read too.  While nothing has landed, ``declared``
+    alone is used and nothing is stored.
+    """
+    known = T.StructType.fromDDL(declared) if declared else T.StructType()
     stored = read_stored_schema(spark, schema_dir)
     if stored is None:
-        stored = infer_schema(spark, landing_dir, fmt, options)
+        try:
+            stored = infer_schema(spark, landing_dir, fmt, options)
+        except ValueError:
+            if not declared:
+                raise
+            return apply_hints(known, hints, order)
         write_stored_schema(spark, stored, schema_dir)
-    return apply_hints(stored, hints, order)
+    missing = [f for f in known.fields if f.name not in stored.fieldNames()]
+    return apply_hints(T.StructType(stored.fields + missing), hints, order)
 
 
 def file_stream(
@@ -188,13 +201,14 @@ def ingest_landing(
     options: dict[str, str] | None = None,
     lineage_column: str | None = None,
     max_files_per_trigger: int | None = None,
+    declared: str | None = None,
 ) -> StreamingQuery:
     """Start ingesting every not-yet-seen file of ``landing_dir`` into ``target_dir``.
 
     The returned query runs with ``availableNow``: it processes what has landed and
     stops.  Call :func:`run_to_end` to wait for it.
     """
-    schema = landing_schema(spark, landing_dir, schema_dir, fmt, hints, order, options)
+    schema = landing_schema(spark, landing_dir, schema_dir, fmt, hints, order, options, declared)
     stream = file_stream(
         spark, landing_dir, schema, fmt, options, max_files_per_trigger, lineage_column
     )

@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators import tables
 from tillhouse.plans import gold, silver
-from tillhouse.sources.feeds import CUSTOMER_FEED_SCHEMA, ORDER_FEED_SCHEMA, field_names
+from tillhouse.sources.feeds import CUSTOMER_FEED_SCHEMA, LANDING_COLUMNS, ORDER_FEED_SCHEMA, field_names
 from tillhouse.streaming.ingest import ingest_landing, run_all_to_end
 from tillhouse.streaming.table_feed import audit_rules, feed_table, summed_quality, summed_rule_counts
 
@@ -115,18 +115,24 @@ def prepare(spark: SparkSession, lake: Lakehouse) -> None:
     )
 
 
+def _record_fields(feed: str) -> str:
+    """The fields of a feed's records, without those that say where they landed."""
+    return ", ".join(part for part in feed.split(", ") if part.split()[0] not in LANDING_COLUMNS)
+
+
 def refresh_bronze(spark: SparkSession, lake: Lakehouse, max_files_per_trigger: int | None = None) -> None:
     zones = (
-        ("orders", lake.orders_landing, "bronze_orders", field_names(ORDER_FEED_SCHEMA)),
-        ("customers", lake.customers_landing, "bronze_customers", field_names(CUSTOMER_FEED_SCHEMA)),
+        ("orders", lake.orders_landing, "bronze_orders", ORDER_FEED_SCHEMA),
+        ("customers", lake.customers_landing, "bronze_customers", CUSTOMER_FEED_SCHEMA),
     )
     # Both zones stream side by side; the second zone's schema pass overlaps the first stream.
     queries = []
     try:
-        for zone, landing, name, order in zones:
+        for zone, landing, name, feed in zones:
             queries.append(ingest_landing(
                 spark, landing, lake.table_dir(name), lake.checkpoint(name), lake.schema_dir(zone),
-                hints=LANDING_HINTS, order=order, max_files_per_trigger=max_files_per_trigger,
+                hints=LANDING_HINTS, order=field_names(feed), max_files_per_trigger=max_files_per_trigger,
+                declared=_record_fields(feed),
             ))
     finally:
         run_all_to_end(queries)
@@ -177,9 +183,17 @@ def _register(spark: SparkSession, lake: Lakehouse, name: str, path: str) -> Non
 
 
 def read_silver(spark: SparkSession, lake: Lakehouse) -> tuple[DataFrame, DataFrame]:
-    orders = spark.read.parquet(lake.table_dir("silver_orders"))
-    customers = spark.read.parquet(lake.table_dir("silver_customers"))
-    return orders, customers
+    """Both silver tables; one whose zone is still empty has its columns and no rows."""
+    found = []
+    for name, clean, feed in (
+        ("silver_orders", silver.silver_orders, ORDER_FEED_SCHEMA),
+        ("silver_customers", silver.silver_customers, CUSTOMER_FEED_SCHEMA),
+    ):
+        if _has_rows(spark, lake.table_dir(name)):
+            found.append(spark.read.parquet(lake.table_dir(name)))
+        else:
+            found.append(clean(spark.createDataFrame([], f"{_record_fields(feed)}, _ingested_at timestamp")))
+    return found[0], found[1]
 
 
 def enriched_view(spark: SparkSession, lake: Lakehouse, view: str = "orders_enriched") -> DataFrame:
@@ -238,15 +252,16 @@ def rule_report(spark: SparkSession, lake: Lakehouse) -> DataFrame:
 
 
 def row_counts(spark: SparkSession, lake: Lakehouse, label: str = "dataset") -> DataFrame:
-    """Row count of each stored dataset, in one job."""
+    """Row count of each stored dataset, in one job; 0 for one whose zone is still empty."""
+
+    def rows(name: str) -> DataFrame:
+        if name.startswith("gold_"):
+            return spark.table(lake.table(name))
+        folder = lake.table_dir(name)
+        return spark.read.parquet(folder) if _has_rows(spark, folder) else spark.range(0)
+
     parts = [
-        spark.read.parquet(lake.table_dir(name)).agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias(label), "row_count"
-        )
-        if not name.startswith("gold_")
-        else spark.table(lake.table(name)).agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias(label), "row_count"
-        )
+        rows(name).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias(label), "row_count")
         for name in DATASETS
     ]
     out = parts[0]
