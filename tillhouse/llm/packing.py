@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.shared import stored, text_slices
-from tillhouse.llm.word_pieces import WordPieces
+from tillhouse.llm.word_pieces import shared_word_pieces
 
 SEQUENCE_TOKENS = 2048
 OPEN_SEQUENCES = 32
@@ -28,7 +28,7 @@ END_ID = 1
 MERGED_TASKS = 64
 
 # Words of the lower-casing tokenizer; white space separates them and is dropped.
-WORD = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
+WORD = r"\p{L}++|'s|'t|'re|'ve|'m|'ll|'d|\p{N}|[^\s\p{L}\p{N}]+"
 # Up to U+012F lower case and composed form are the same in every library.
 FOREIGN = r"[^\x00-į]"
 
@@ -131,13 +131,14 @@ def pack_documents(
     """
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordPieces(tokenizer_file, WORD, lower=True, foreign=FOREIGN)
+        words = shared_word_pieces(tokenizer_file, WORD, lower=True, foreign=FOREIGN)
         packer, number = Packer(), TaskContext.get().partitionId() << 32
         for batch in text_slices(batches):
             for doc_id, text in zip(batch.column("id").to_pylist(), batch.column("text").to_pylist()):
                 found = words.words(text)
-                ids = words.whole(text) if found is None else [i for w in found for i in words[w]]
-                packer.add(Piece(doc_id, 0, len(ids) + 1, np.array([*ids, END_ID], np.uint32)))
+                ids = words.whole(text) if found is None else b"".join(map(words.__getitem__, found))
+                tokens = np.frombuffer(ids + END_ID.to_bytes(4, "little"), "<u4")
+                packer.add(Piece(doc_id, 0, len(tokens), tokens))
             if packer.done:
                 yield _rows(packer.done, number, keep_ids=False)
                 number += len(packer.done)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.shared import text_slices
-from tillhouse.llm.word_pieces import WordPieces
+from tillhouse.llm.word_pieces import WordPieces, shared_word_pieces
 
 # How byte-level BPE vocabularies split text before merging bytes.
 PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -26,8 +26,8 @@ def count_tokens(text: str, pieces: WordPieces) -> int:
     """Number of tokens of ``text``: per-document frequencies joined to counts per pre-token."""
     words = pieces.words(text)
     if words is None:
-        return len(pieces.whole(text))
-    return sum(n * len(pieces[word]) for word, n in Counter(words).items())
+        return len(pieces.whole(text)) // 4
+    return sum(n * len(pieces[word]) for word, n in Counter(words).items()) // 4
 
 
 def token_counts(
@@ -41,7 +41,7 @@ def token_counts(
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = WordPieces(tokenizer_file, PRE_TOKEN)
+        pieces = shared_word_pieces(tokenizer_file, PRE_TOKEN)
         for batch in text_slices(batches):
             counts = [count_tokens(t, pieces) for t in batch.column("text").to_pylist()]
             yield pa.record_batch([batch.column("id"), batch.column("n_bytes"), pa.array(counts, pa.int64())],

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import os
+from array import array
+from functools import cache
 
 import regex
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 # Distinct words a task remembers at once.
 MEMORY = 1 << 19
 
 
 class WordPieces(dict):
-    """Maps a word to its token ids under a ``tokenizers`` file.
+    """Maps a word to its token ids, as 32-bit integers, under a byte-level ``tokenizers`` file.
 
     ``pattern`` finds the words that the file's pre-tokenizer would find.  ``foreign``
     finds text whose normal form only the library knows; that text, and text holding the
@@ -22,16 +25,19 @@ class WordPieces(dict):
     def __init__(self, path: str, pattern: str, lower: bool = False, foreign: str | None = None) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         self.library = Tokenizer.from_file(path)
+        self.model = self.library.model
+        self.as_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self.pattern = regex.compile(pattern)
         self.lower = lower
         added = [regex.escape(t.content) for t in self.library.get_added_tokens_decoder().values()]
         special = added + ([foreign] if foreign else [])
         self.special = regex.compile("|".join(special)) if special else None
 
-    def __missing__(self, word: str) -> list[int]:
+    def __missing__(self, word: str) -> bytes:
         if len(self) >= MEMORY:
             self.clear()
-        self[word] = ids = self.library.encode(word, add_special_tokens=False).ids
+        [(letters, _)] = self.as_bytes(word)
+        self[word] = ids = array("I", [t.id for t in self.model.tokenize(letters)]).tobytes()
         return ids
 
     def words(self, text: str) -> list[str] | None:
@@ -40,5 +46,11 @@ class WordPieces(dict):
             return None
         return self.pattern.findall(text.lower() if self.lower else text)
 
-    def whole(self, text: str) -> list[int]:
-        return self.library.encode(text, add_special_tokens=False).ids
+    def whole(self, text: str) -> bytes:
+        return array("I", self.library.encode(text, add_special_tokens=False).ids).tobytes()
+
+
+@cache
+def shared_word_pieces(path: str, pattern: str, lower: bool = False, foreign: str | None = None) -> WordPieces:
+    """One :class:`WordPieces` for all tasks of a Python worker."""
+    return WordPieces(path, pattern, lower, foreign)
