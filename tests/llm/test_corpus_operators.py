@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 import xxhash
@@ -177,6 +178,18 @@ def test_repeated_passages_are_cut(docs, texts):
     assert removed > 300
 
 
+def test_a_passage_travels_once_per_slice():
+    rng = random.Random(3)
+    shared = prose(rng, 13)
+    rows = [(i, f"{i} {shared} {i}".encode()) for i in range(200, 0, -1)]
+    batch = pa.record_batch([pa.array(c) for c in zip(*rows)], names=["id", "text"])
+    sent = repeated_passages.pack_windows(batch, 4, 13, repeated_passages._Vocabulary())
+    strings = [repeated_passages._unpack(p) for p in sent.column("packed").drop_null().to_pylist()]
+    assert sum(text.count(shared.encode()) for *_, text in strings) == 1
+    known = np.concatenate([np.frombuffer(r, np.int64).reshape(3, -1) for r in sent.column("ranges").drop_null().to_pylist()], axis=1)
+    assert sorted(zip(*known.tolist())) == [(i, 1, 14) for i in range(2, 201)]
+
+
 def test_token_counts_match_the_library(docs, texts):
     library = Tokenizer.from_file(tokenizer("byte_bpe_50k.json"))
     found = by_id(token_counts.token_counts(docs, tokenizer("byte_bpe_50k.json"), 100))

@@ -4,11 +4,16 @@ Texts are cut into windows of ``k`` consecutive words.  Neighbouring windows who
 smallest three-word hash (their minimiser) is the same travel together as one packed
 string, so a word is sent about three times instead of ``k`` times.  Equal windows have
 equal minimisers and meet in one bucket, where sorting finds them exactly.
+
+Repeats inside a slice of documents are settled before anything is sent: of equal windows
+only those of the slice's smallest document travel.  A passage that stands in a third of
+all documents so sends its bucket one string per slice, not one per document.
 """
 
 from __future__ import annotations
 
 import hashlib
+from array import array
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
@@ -33,19 +38,24 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)  # odd multiplier, spreads sums over all 64
 _PACKED = (np.int64, np.int32, np.int32)
 
 
-class _WordHashes(dict):
-    """64-bit hash of each word, remembered."""
+class _Vocabulary(dict):
+    """Number of each distinct word; ``hashes`` holds the words' 64-bit hashes by number."""
+
+    def __init__(self) -> None:
+        self.hashes = array("Q")
 
     def __missing__(self, word: bytes) -> int:
-        self[word] = value = xxhash.xxh64_intdigest(word)
-        return value
+        self[word] = number = len(self)
+        self.hashes.append(xxhash.xxh64_intdigest(word))
+        return number
 
 
 def _rolling(values: np.ndarray, width: int) -> np.ndarray:
     """A hash of every run of ``width`` consecutive values, in order."""
     out = np.zeros(len(values) - width + 1, np.uint64)
     for i in range(width):
-        out = (out + values[i : i + len(out)]) * _MIX
+        out += values[i : i + len(out)]
+        out *= _MIX
         out ^= out >> np.uint64(29)
     return out
 
@@ -59,21 +69,71 @@ def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - rest], values[rest:]) if rest else values
 
 
-def pack_windows(batch: pa.RecordBatch, buckets: int, k: int, hashes: _WordHashes) -> pa.RecordBatch:
-    """The windows of a slice of documents, as one compressed row per bucket."""
+def _repeated_windows(words: np.ndarray, window: np.ndarray, owner: np.ndarray, k: int) -> np.ndarray:
+    """Those of ``window`` whose ``k`` words also start in a document smaller than their own.
+
+    ``words`` are numbers of distinct words; ``window`` holds the place of each window's
+    first word, ascending, and ``owner`` its document.
+    """
+    key = _rolling(words, k)[window]
+    # Most windows stand alone in their slot of a hash table, and need no sorting.
+    slot = (key >> np.uint64(64 - max(1, (2 * len(key)).bit_length()))).astype(np.int64)
+    crowded = np.bincount(slot)[slot] > 1
+    key, window, owner = key[crowded], window[crowded], owner[crowded]
+    if not len(window):
+        return window
+    order = np.argsort(key, kind="stable")
+    key = key[order]
+    group = np.cumsum(np.append(False, key[1:] != key[:-1]))
+    shared = np.bincount(group)[group] > 1
+    window, owner, group = window[order][shared], owner[order][shared], group[shared]
+    if not len(window):
+        return window
+    # Equal hashes are only a hint: the words themselves decide.
+    leader = window[np.searchsorted(group, group)]
+    if any((words[window + i] != words[leader + i]).any() for i in range(k)):
+        rows = np.stack([words[window + i] for i in range(k)], axis=1)
+        group = np.unique(rows, axis=0, return_inverse=True)[1].ravel()
+    first_doc = np.full(group.max() + 1, np.iinfo(np.int64).max)
+    np.minimum.at(first_doc, group, owner)
+    return np.sort(window[owner > first_doc[group]])
+
+
+def _joined_ranges(window: np.ndarray, text: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """First window, and number of words covered, of each run of windows in a row of one text.
+
+    ``text`` numbers the text that each word of the slice or bucket belongs to.
+    """
+    inner = (np.diff(window) == 1) & (np.diff(text[window]) == 0)
+    opens, closes = np.append(True, ~inner)[: len(window)], np.append(~inner, True)[: len(window)]
+    return window[opens], window[closes] - window[opens] + k
+
+
+def pack_windows(batch: pa.RecordBatch, buckets: int, k: int, vocabulary: _Vocabulary) -> pa.RecordBatch:
+    """The windows of a slice of documents: ``packed``, one compressed row per bucket.
+
+    Windows that repeat a smaller document of the slice are not sent; one more row holds
+    their word ranges in ``ranges``.
+    """
+    names = ["bucket", "packed", "ranges"]
     ids, texts = batch.column("id").to_numpy(zero_copy_only=False), batch.column("text").to_pylist()
     split = [(i, w) for i, t in zip(ids, texts) if len(w := (t or b"").split()) >= k]
     if not split:
-        return pa.record_batch([pa.array([], pa.int64()), pa.array([], pa.binary())], names=["bucket", "packed"])
+        return pa.record_batch([pa.array([], pa.int64()), *[pa.array([], pa.binary())] * 2], names=names)
     lengths = np.array([len(w) for _, w in split])
     words = [w for _, doc in split for w in doc]
-    values = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
+    numbers = np.fromiter(map(vocabulary.__getitem__, words), np.uint64, len(words))
+    values = np.array(vocabulary.hashes, np.uint64)[numbers]
     least = _sliding_min(_rolling(values, MINIMISER_WORDS), k - MINIMISER_WORDS + 1)
     doc = np.repeat(np.arange(len(split)), lengths)
+    doc_ids, doc_starts = np.array([i for i, _ in split], np.int64), np.cumsum(lengths) - lengths
     inside = doc[: len(least)] == doc[k - 1 :]
+    windows = np.flatnonzero(inside)
+    repeated = _repeated_windows(numbers, windows, doc_ids[doc[windows]], k)
+    inside[repeated] = False
     fresh = np.append(True, (least[1:] != least[:-1]) | ~inside[:-1])
     first = np.flatnonzero(fresh & inside)
-    # A run ends before the next run or before the first window that leaves the document.
+    # A run ends before the next run or before the first window that is not sent.
     stops = np.append(np.flatnonzero(fresh | ~inside), len(least))
     last = stops[np.searchsorted(stops, first, "right")]
     text = b" ".join(words)
@@ -82,8 +142,7 @@ def pack_windows(batch: pa.RecordBatch, buckets: int, k: int, hashes: _WordHashe
     bucket = (least[first] % np.uint64(buckets)).astype(np.int64)
     order = np.argsort(bucket, kind="stable")
     first, last, bucket = first[order], last[order] + k - 1, bucket[order]
-    offset = np.append(0, np.cumsum(lengths))[doc[first]]
-    head = np.array([i for i, _ in split], np.int64)[doc[first]], first - offset, last - first
+    head = doc_ids[doc[first]], first - doc_starts[doc[first]], last - first
     strings = [text[a : b - 1] for a, b in zip(begins[first].tolist(), ends[last - 1].tolist())]
     cuts = np.append(np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])), len(bucket)).tolist()
     rows = []
@@ -91,7 +150,14 @@ def pack_windows(batch: pa.RecordBatch, buckets: int, k: int, hashes: _WordHashe
         columns = b"".join(column[a:b].astype(kind).tobytes() for column, kind in zip(head, _PACKED))
         raw = (b - a).to_bytes(8, "little") + columns + b" ".join(strings[a:b])
         rows.append(len(raw).to_bytes(8, "little") + pa.compress(raw, "zstd", asbytes=True))
-    return pa.record_batch([pa.array(bucket[cuts[:-1]]), pa.array(rows, pa.binary())], names=["bucket", "packed"])
+    places, ranges = bucket[cuts[:-1]].tolist(), [None] * len(rows)
+    if len(repeated):
+        at, covered = _joined_ranges(repeated, doc, k)
+        start = at - doc_starts[doc[at]]
+        places.append(int(doc_ids[doc[at[0]]]) % buckets)  # any bucket will do
+        ranges.append(np.stack([doc_ids[doc[at]], start, start + covered]).tobytes())
+        rows.append(None)
+    return pa.record_batch([pa.array(places, pa.int64()), pa.array(rows, pa.binary()), pa.array(ranges, pa.binary())], names=names)
 
 
 def _unpack(row: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, bytes]:
@@ -116,29 +182,10 @@ def repeated_ranges(packed: list[bytes], k: int) -> tuple[np.ndarray, np.ndarray
     ])
     string = np.repeat(np.arange(len(doc)), count)
     window = np.flatnonzero(string[: len(words) - k + 1] == string[k - 1 :])
-    key = _rolling(words, k)[window]
-    order = np.argsort(key, kind="stable")
-    key, window = key[order], window[order]
-    fresh = np.append(True, key[1:] != key[:-1])
-    group = np.cumsum(fresh) - 1
-    shared = np.bincount(group)[group] > 1
-    window, group = window[shared], group[shared]
-    if len(window):
-        # Equal hashes are only a hint: the words themselves decide.
-        leader = window[np.searchsorted(group, group)]
-        if any((words[window + i] != words[leader + i]).any() for i in range(k)):
-            rows = np.stack([words[window + i] for i in range(k)], axis=1)
-            group = np.unique(rows, axis=0, return_inverse=True)[1].ravel()
-    owner = doc[string[window]]
-    first_doc = np.full(group.max(initial=-1) + 1, np.iinfo(np.int64).max)
-    np.minimum.at(first_doc, group, owner)
-    window = np.sort(window[owner > first_doc[group]])
-    # Windows in a row make one range.
-    inner = (np.diff(window) == 1) & (np.diff(string[window]) == 0)
-    opens, closes = np.append(True, ~inner)[: len(window)], np.append(~inner, True)[: len(window)]
-    at = window[opens]
-    first = at - np.append(0, np.cumsum(count))[string[at]] + start[string[at]]
-    return doc[string[at]], first, first + (window[closes] - at) + k
+    window = _repeated_windows(words, window, doc[string[window]], k)
+    at, covered = _joined_ranges(window, string, k)
+    first = at - (np.cumsum(count) - count)[string[at]] + start[string[at]]
+    return doc[string[at]], first, first + covered
 
 
 def find_repeats(
@@ -153,17 +200,19 @@ def find_repeats(
     buckets = block_count(rows, "text", BUCKET_BYTES)
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = _WordHashes()
+        vocabulary = _Vocabulary()
         for batch in text_slices(batches):
-            yield pack_windows(batch, buckets, k, hashes)
-            if len(hashes) > VOCABULARY:
-                hashes.clear()
+            yield pack_windows(batch, buckets, k, vocabulary)
+            if len(vocabulary) > VOCABULARY:
+                vocabulary = _Vocabulary()
 
     def search(bucket: pa.Table) -> pa.Table:
-        found = repeated_ranges(bucket.column("packed").to_pylist(), k)
-        return pa.table([pa.array(x, pa.int64()) for x in found], names=["id", "first", "stop"])
+        known = [np.frombuffer(r, np.int64).reshape(3, -1) for r in bucket.column("ranges").drop_null().to_pylist()]
+        packed = bucket.column("packed").drop_null().to_pylist()
+        found = [np.stack(repeated_ranges(packed, k))] if packed else []
+        return pa.table(list(np.concatenate(known + found, axis=1)), names=["id", "first", "stop"])
 
-    packed = rows.where("id IS NOT NULL AND text IS NOT NULL").mapInArrow(pack, "bucket long, packed binary")
+    packed = rows.where("id IS NOT NULL AND text IS NOT NULL").mapInArrow(pack, "bucket long, packed binary, ranges binary")
     return packed.groupBy("bucket").applyInArrow(search, "id long, first long, stop long")
 
 

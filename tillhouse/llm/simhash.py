@@ -8,6 +8,7 @@ as many are passed on as connect the bucket's fingerprints.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from itertools import combinations, repeat
 
@@ -24,6 +25,8 @@ from tillhouse.llm.shared import stored, text_slices
 SEED = 42
 SHINGLE_WORDS = 3
 MAX_BITS = 3
+# Keyed fingerprints that one task searches, on average.
+TASK_KEYS = 4_000_000
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -103,7 +106,9 @@ def close_links(codes: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
         yield pa.record_batch(ends, names=["a", "b"])
 
     keyed = codes.select("code", F.explode(_bucket_keys(max_bits)).alias("bucket"))
-    return keyed.repartition("bucket").mapInArrow(run, "a long, b long")
+    keys = codes.count() * math.comb(max_bits + 2, 2)
+    tasks = max(codes.sparkSession.sparkContext.defaultParallelism, math.ceil(keys / TASK_KEYS))
+    return keyed.repartition(tasks, "bucket").mapInArrow(run, "a long, b long")
 
 
 def near_duplicates(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from functools import cache
 
@@ -18,8 +19,8 @@ class WordPieces(dict):
     """Maps a word to its token ids, as 32-bit integers, under a byte-level ``tokenizers`` file.
 
     ``pattern`` finds the words that the file's pre-tokenizer would find.  ``foreign``
-    finds text whose normal form only the library knows; that text, and text holding the
-    strings of added tokens, has to go through :meth:`whole`.
+    finds text beyond ASCII whose normal form only the library knows; that text, and text
+    holding the strings of added tokens, has to go through :meth:`whole`.
     """
 
     def __init__(self, path: str, pattern: str, lower: bool = False, foreign: str | None = None) -> None:
@@ -29,9 +30,8 @@ class WordPieces(dict):
         self.as_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self.pattern = regex.compile(pattern)
         self.lower = lower
-        added = [regex.escape(t.content) for t in self.library.get_added_tokens_decoder().values()]
-        special = added + ([foreign] if foreign else [])
-        self.special = regex.compile("|".join(special)) if special else None
+        self.added = [t.content for t in self.library.get_added_tokens_decoder().values()]
+        self.foreign = re.compile(foreign) if foreign else None
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= MEMORY:
@@ -42,7 +42,9 @@ class WordPieces(dict):
 
     def words(self, text: str) -> list[str] | None:
         """The words of a text, or None if it has to be encoded whole."""
-        if self.special and self.special.search(text):
+        if any(token in text for token in self.added):
+            return None
+        if self.foreign and not text.isascii() and self.foreign.search(text):
             return None
         return self.pattern.findall(text.lower() if self.lower else text)
 
