@@ -12,15 +12,17 @@ import json
 import math
 import random
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions import iso_date, iso_timestamp, lenient_decimal, lenient_int, title_words
-from tillhouse.jobs import lakehouse
+from tillhouse.jobs import catalogue, lakehouse
 from tillhouse.jobs.incremental import lakehouse as make_lakehouse
 from tillhouse.operators import expectations as ex
+from tillhouse.operators import tables
 from tillhouse.operators.latest import latest_per_key
 from tillhouse.operators.numbering import number_within
 from tillhouse.operators.profiling import describe_columns, drop_missing, null_profile, partition_sizes
@@ -353,3 +355,34 @@ def test_refresh_with_one_empty_zone(spark, tmp_path):
     counts = {r[0]: r["row_count"] for r in refresh(spark, lake, "2025-02-01").collect()}
     assert counts["silver_orders"] == counts["gold_daily_sales"] == 1
     assert counts["silver_customers"] == 0
+
+
+@pytest.mark.parametrize("job, table, quality", [
+    (lakehouse.silver_orders, "silver_orders", "silver"),
+    (lakehouse.silver_customers, "silver_customers", "silver"),
+    (lakehouse.gold_daily_sales, "gold_daily_sales", "gold"),
+    (lakehouse.gold_customer_360, "gold_customer_360", "gold"),
+    (lakehouse.gold_product_performance, "gold_product_performance", "gold"),
+    (lakehouse.rejected_orders, "quarantine_orders", "quarantine"),
+    (lakehouse.rejected_customers, "quarantine_customers", "quarantine"),
+])
+def test_layers_are_stored_with_comment_and_quality(spark, small_dir, job, table, quality):
+    for _ in range(2):  # a rerun replaces the table
+        rows = job(spark, small_dir).count()
+        assert spark.table(table).count() == rows > 0
+    details = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
+    assert details["Comment"]
+    assert spark.sql(f"SHOW TBLPROPERTIES {table} ('quality')").first()["value"] == quality
+
+
+def test_catalogue_profile_and_sample_are_stored(spark, small_dir):
+    saved = catalogue.catalogue_clean_save(spark, small_dir)
+    assert {r["column_name"] for r in spark.table("catalogue_filled_schema").collect()} == set(saved.columns)
+    assert spark.table("catalogue_filled_sample").count() == min(10, saved.count())
+    assert spark.table("catalogue_filled_describe").count() and spark.table("catalogue_filled_nulls").count()
+
+
+def test_stored_table_keeps_to_its_number_of_files(spark, tmp_path):
+    folder = tables.replace_table(spark.range(100).repartition(8), "few_files", str(tmp_path), files=2)
+    assert len(list(Path(folder).glob("*.parquet"))) == 2
+    assert spark.table("few_files").count() == 100

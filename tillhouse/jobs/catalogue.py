@@ -8,6 +8,7 @@ from tillhouse.operators import profiling, tables
 from tillhouse.plans import catalogue
 from tillhouse.session import new_run_dir
 from tillhouse.sources import feeds
+from tillhouse.sources.files import schema_rows
 
 # Catalog name of the filled catalogue, queryable by SQL.
 FILLED_TABLE = "catalogue_filled"
@@ -51,10 +52,7 @@ def clean_and_save(
     back through SQL.  A rerun replaces the table.
     """
     profile = {
-        "schema": spark.createDataFrame(
-            [(f.name, f.dataType.simpleString()) for f in catalogue_rows.schema.fields],
-            "column_name string, data_type string",
-        ),
+        "schema": schema_rows(spark, catalogue_rows.schema),
         "describe": profiling.describe_columns(catalogue_rows),
         "nulls": profiling.null_profile(catalogue_rows),
     }
@@ -68,7 +66,14 @@ def clean_and_save(
 
 
 def catalogue_clean_save(spark: SparkSession, data_dir: str, table: str = FILLED_TABLE) -> DataFrame:
-    """Save the filled catalogue as a SQL table and return the stored rows."""
+    """Save the filled catalogue as a SQL table and return the stored rows.
+
+    The profiles of the raw input and the ten sample rows are kept as the tables
+    ``<table>_schema``, ``_describe``, ``_nulls`` and ``_sample``.
+    """
     run_dir = new_run_dir(spark, "catalogue")
     saved = clean_and_save(spark, feeds.rated_catalogue(spark, data_dir), table, f"{run_dir}/{table}")
-    return saved["table"]
+    stored = saved.pop("table")
+    for part, rows in saved.items():
+        tables.replace_table(rows, f"{table}_{part}", f"{run_dir}/{part}")
+    return stored

@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.operators import tables
 from tillhouse.plans import silver
 from tillhouse.session import new_run_dir
 from tillhouse.sources import feeds, files
@@ -37,7 +38,7 @@ def ingest_bronze(
     entity: str = "orders",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Ingest every new landed file of ``entity`` into its bronze table; return the table.
+    """Ingest every new landed file of ``entity`` into catalog table ``bronze_<entity>``; return its rows.
 
     State lives below ``work_dir``: ``bronze_<entity>/`` (data), ``checkpoints/``
     and ``schemas/`` (the inferred landing schema, stored on the first run).
@@ -50,6 +51,7 @@ def ingest_bronze(
         max_files_per_trigger=max_files_per_trigger,
     )
     run_to_end(query)
+    tables.register(spark, name, target, f"Landed {entity} as received", {"quality": "bronze"})
     return spark.read.parquet(target)
 
 

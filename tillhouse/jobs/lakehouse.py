@@ -47,23 +47,32 @@ def bronze_customer_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.with_ingest_time(feeds.customer_feed(spark, data_dir))
 
 
+def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return silver.silver_orders(bronze_order_rows(spark, data_dir))
+
+
 def _silver(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return (
-        silver.silver_orders(bronze_order_rows(spark, data_dir)),
-        silver.silver_customers(bronze_customer_rows(spark, data_dir)),
-    )
+    return _orders(spark, data_dir), silver.silver_customers(bronze_customer_rows(spark, data_dir))
+
+
+def _saved(rows: DataFrame, table: str, quality: str, comment: str) -> DataFrame:
+    """Store ``rows`` as catalog table ``table``, replacing its earlier content, and read it back."""
+    spark = rows.sparkSession
+    tables.replace_table(rows, table, new_run_dir(spark, table), comment, {"quality": quality})
+    return spark.table(table)
 
 
 # -- silver ----------------------------------------------------------------------------
 
 def silver_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed, normalised orders without the rows the drop rules remove."""
-    return silver.silver_orders(bronze_order_rows(spark, data_dir))
+    """Typed, normalised orders without the rows the drop rules remove, as a stored table."""
+    return _saved(_orders(spark, data_dir), "silver_orders", "silver", "Typed, normalised and validated orders")
 
 
 def silver_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned customers with a loyalty tier, without the rows the drop rules remove."""
-    return silver.silver_customers(bronze_customer_rows(spark, data_dir))
+    """Cleaned customers with a loyalty tier, without the rows the drop rules remove, as a stored table."""
+    _, customers = _silver(spark, data_dir)
+    return _saved(customers, "silver_customers", "silver", "Cleaned customers with a loyalty tier")
 
 
 def orders_enriched(spark: SparkSession, data_dir: str, view: str = "orders_enriched") -> DataFrame:
@@ -86,13 +95,15 @@ def rule_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed orders that silver drops, with every drop rule each one fails."""
-    return silver.rejected_orders(feeds.order_feed(spark, data_dir))
+    """Landed orders that silver drops, with every drop rule each one fails, as a quarantine table."""
+    rejected = silver.rejected_orders(feeds.order_feed(spark, data_dir))
+    return _saved(rejected, "quarantine_orders", "quarantine", "Landed orders that break a drop rule")
 
 
 def rejected_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed customers that silver drops, with every drop rule each one fails."""
-    return silver.rejected_customers(feeds.customer_feed(spark, data_dir))
+    """Landed customers that silver drops, with every drop rule each one fails, as a quarantine table."""
+    rejected = silver.rejected_customers(feeds.customer_feed(spark, data_dir))
+    return _saved(rejected, "quarantine_customers", "quarantine", "Landed customers that break a drop rule")
 
 
 def publish_silver_orders(
@@ -146,37 +157,47 @@ def customer_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- gold --------------------------------------------------------------------------
 
+def _customer_360(spark: SparkSession, data_dir: str, as_of: str = REPORT_AS_OF) -> DataFrame:
+    orders, customers = _silver(spark, data_dir)
+    return gold.customer_360(orders, customers, as_of)
+
+
 def gold_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gold.daily_sales(silver_orders(spark, data_dir))
+    """Sales per order date and category, as a stored table."""
+    sales = gold.daily_sales(_orders(spark, data_dir))
+    return _saved(sales, "gold_daily_sales", "gold", "Sales per order date and product category")
 
 
 def gold_customer_360(spark: SparkSession, data_dir: str, as_of: str = REPORT_AS_OF) -> DataFrame:
-    orders, customers = _silver(spark, data_dir)
-    return gold.customer_360(orders, customers, as_of)
+    """Lifetime value, recency, value tier and churn risk of every customer, as a stored table."""
+    customers = _customer_360(spark, data_dir, as_of)
+    return _saved(customers, "gold_customer_360", "gold", "Lifetime value, value tier and churn risk per customer")
 
 
 def gold_product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gold.product_performance(silver_orders(spark, data_dir))
+    """Sales measures of every product, as a stored table."""
+    products = gold.product_performance(_orders(spark, data_dir))
+    return _saved(products, "gold_product_performance", "gold", "Sales measures per product")
 
 
 def customer_360_latest(spark: SparkSession, data_dir: str, as_of: str = REPORT_AS_OF) -> DataFrame:
     """Customer view over deduplicated customers: one row per id, each order once."""
     snapshot = customer_latest_snapshot(spark, data_dir)
-    return gold.customer_360_latest(silver_orders(spark, data_dir), snapshot, as_of)
+    return gold.customer_360_latest(_orders(spark, data_dir), snapshot, as_of)
 
 
 # -- reports -----------------------------------------------------------------------
 
 def value_tier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.value_tier_summary(gold_customer_360(spark, data_dir))
+    return reports.value_tier_summary(_customer_360(spark, data_dir))
 
 
 def top_customers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    return reports.top_customers(gold_customer_360(spark, data_dir), k)
+    return reports.top_customers(_customer_360(spark, data_dir), k)
 
 
 def recent_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.recent_daily_sales(gold_daily_sales(spark, data_dir))
+    return reports.recent_daily_sales(gold.daily_sales(_orders(spark, data_dir)))
 
 
 def churn_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,7 +205,7 @@ def churn_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.monthly_category_revenue(silver_orders(spark, data_dir))
+    return reports.monthly_category_revenue(_orders(spark, data_dir))
 
 
 def orphan_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,19 +224,19 @@ def city_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_latest_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.customer_latest_order(silver_orders(spark, data_dir))
+    return reports.customer_latest_order(_orders(spark, data_dir))
 
 
 def top_products_per_category(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
-    return reports.top_products_per_category(gold_product_performance(spark, data_dir), k)
+    return reports.top_products_per_category(gold.product_performance(_orders(spark, data_dir)), k)
 
 
 def daily_reach_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.daily_reach_approx(silver_orders(spark, data_dir))
+    return reports.daily_reach_approx(_orders(spark, data_dir))
 
 
 def product_reach_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.product_reach_approx(silver_orders(spark, data_dir))
+    return reports.product_reach_approx(_orders(spark, data_dir))
 
 
 def late_data_restatement(

@@ -74,14 +74,16 @@ def read_csv(
     path: str,
     schema: str | T.StructType | None = None,
     infer: bool = True,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Read CSV with a header, either with a declared schema or inferring types.
 
     Inference costs an extra pass over the files; declare the schema for large or
     recurring loads.  Whole-number columns are inferred as int when every value
-    fits, else bigint.
+    fits, else bigint.  With ``multi_line`` a file is read by one task; turn it off for
+    large files whose values hold no line breaks, so that many tasks share a file.
     """
-    reader = spark.read.options(**CSV_OPTIONS)
+    reader = spark.read.options(**CSV_OPTIONS).option("multiLine", multi_line)
     if schema is not None:
         reader = reader.schema(schema)
     elif infer:
