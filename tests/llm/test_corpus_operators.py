@@ -284,6 +284,31 @@ def test_page_text_keeps_the_article(spark):
     assert [found[i].text for i in (2, 3, 4)] == ["", "", ""]
 
 
+LONG = "The ferry to the island leaves from the old pier at nine every morning."
+REPLY = "A reader answers at great length that the ferry was late again, as it has been all year. " * 9
+
+
+@pytest.mark.parametrize("page", [
+    '<body class="has-sidebar"><nav>Menu</nav><article><p>{}</p></article><div class="sidebar">Ads</div>',
+    '<body class="sidebar widget"><p>{}</p><footer>2024</footer>',
+    '<div id="page" class="no-comments"><nav>Menu</nav><p>{}</p></div>',
+    '<div class="sidebar-left"><p>{}</p><div class="sidebar">Read also</div></div>',
+    '<form action="/"><div><p>{}</p></div><footer>2024</footer></form>',
+    '<form action="/"><main class="widget"><p>{}</p></main></form>',
+    '<div class="widget"><article class="post comments-open"><p>{}</p></article></div><div id="comments">' + REPLY + "</div>",
+    '<div class="post"><p>{}</p></div><div id="comments"><article>' + REPLY + "</article></div>",
+    '<main><p>{}</p><div id="comments">' + REPLY + "</div></main>",
+    '<article><p>{}</p></article><div class="related">' + REPLY + "</div>",
+])
+def test_names_around_the_content_do_not_hide_it(page):
+    assert page_text.main_text(page.format(f"{LONG}</p><p>{LONG}")) == f"{LONG}\n{LONG}"
+
+
+def test_an_ad_longer_than_the_article_stays_out():
+    page = f'<nav>Menu</nav><div class="ad">{LONG}</div><article><h1>Ferry</h1><p>Runs daily.</article>'
+    assert page_text.main_text(page) == "Ferry\nRuns daily."
+
+
 def test_minimum_cut_is_the_cheapest_labelling():
     rng = random.Random(5)
     for _ in range(60):

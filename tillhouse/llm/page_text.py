@@ -3,12 +3,15 @@
 A page is cut into blocks of text.  A linear classifier gives each block a cost for being
 called content or boilerplate; neighbouring blocks pay for being told apart, more so the
 closer they stand in the document tree.  The cheapest labelling is a minimum cut.
+
+Tags and names only suggest boilerplate: a layout class or a form may stand around the whole
+page.  So they are judged when the page is read, by what the element holds.
 """
 
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -29,8 +32,10 @@ INLINE = {
     "img", "ins", "kbd", "label", "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong",
     "sub", "sup", "time", "tt", "u", "var", "wbr",
 }
-BOILERPLATE = {"nav", "footer", "aside", "form", "menu", "dialog"}
+BOILERPLATE = {"nav", "footer", "aside", "menu", "dialog"}
 CONTENT = {"article", "main"}
+# Kinds of elements that count as boilerplate unless they turn out to hold the content.
+SUSPECT = {"boilerplate", "named", "form"}
 # Words in class, id and role attributes of boilerplate.
 BOILERPLATE_NAMES = {
     "ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent",
@@ -38,6 +43,10 @@ BOILERPLATE_NAMES = {
     "related", "share", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
 NAME = re.compile(r"[a-z]+")
+# Names such as "has-sidebar" or "no-comments" tell of the page's layout, not of the element.
+LAYOUT_NAME = re.compile(r"(?<!\S)(?:has|no|with|without)[-_]\S+")
+# Elements whose names say nothing about their text.
+WHOLE = {"html", "body"}
 
 # Classifier: positive speaks for content.
 IN_BOILERPLATE = -6.0
@@ -54,7 +63,23 @@ SMOOTHNESS = 1.0
 class Block:
     text: str
     path: tuple[int, ...]  # numbers of the elements around it, outermost first
-    score: float
+    tag: str
+    linked: float  # share of characters inside links
+    score: float = 0.0
+
+    @property
+    def long(self) -> bool:
+        return self.text.count(" ") + 1 >= LONG_WORDS
+
+
+@dataclass
+class Element:
+    tag: str
+    number: int
+    parent: int  # -1 for none
+    kind: str  # "content", "boilerplate", "named" or "form" if only its name or tag suggests it, or ""
+    main: bool = False
+    comments: bool = False
 
 
 class _Blocks(HTMLParser):
@@ -63,8 +88,8 @@ class _Blocks(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, int, str]] = []  # tag, number, kind
-        self.count = 0
+        self.elements: list[Element] = []
+        self.open: list[Element] = []
         self.unseen = 0
         self.links = 0
         self.parts: list[str] = []
@@ -87,15 +112,27 @@ class _Blocks(HTMLParser):
         self.flush()
         if tag == "p":
             self.close_to("p", within="p")
-        self.count += 1
-        self.open.append((tag, self.count, self.kind(tag, attrs)))
-
-    def kind(self, tag: str, attrs: list[tuple[str, str | None]]) -> str:
-        names = {w for k, v in attrs if k in ("class", "id", "role") and v for w in NAME.findall(v.lower())}
-        inside = any(k == "content" for _, _, k in self.open)
-        if tag in BOILERPLATE or names & BOILERPLATE_NAMES or (tag == "header" and not inside):
-            return "boilerplate"
-        return "content" if tag in CONTENT or "main" in names else ""
+        element = self.element(tag, attrs)
+        self.elements.append(element)
+        self.open.append(element)
+
+    def element(self, tag: str, attrs: list[tuple[str, str | None]]) -> Element:
+        given = {k: LAYOUT_NAME.sub("", v.lower()) for k, v in attrs if k in ("class", "id", "role") and v}
+        names = set() if tag in WHOLE else {w for v in given.values() for w in NAME.findall(v)}
+        inside = {e.tag for e in self.open if e.kind == "content"}
+        if tag in BOILERPLATE:
+            kind = "boilerplate"
+        elif tag == "main" or (tag == "article" and "article" not in inside):
+            kind = "content"  # an article inside another one may be a comment on it
+        elif names & BOILERPLATE_NAMES:
+            kind = "named"
+        elif tag == "form" or (tag == "header" and not inside):
+            kind = "form"
+        else:
+            kind = "content" if tag in CONTENT or "main" in names else ""
+        main = tag == "main" or given.get("role") == "main"
+        parent = self.open[-1].number if self.open else -1
+        return Element(tag, len(self.elements), parent, kind, main, bool(names & {"comment", "comments"}))
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
@@ -109,7 +146,7 @@ class _Blocks(HTMLParser):
     def close_to(self, tag: str, within: str | None = None) -> None:
         """Close the innermost open ``tag``; with ``within``, only if it is the innermost element."""
         for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
+            if self.open[i].tag == tag:
                 del self.open[i:]
                 return
             if within:
@@ -124,21 +161,95 @@ class _Blocks(HTMLParser):
     def flush(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            kinds = {k for _, _, k in self.open}
-            tag = self.open[-1][0] if self.open else ""
-            score = (
-                IN_BOILERPLATE * ("boilerplate" in kinds)
-                + IN_CONTENT * ("content" in kinds)
-                + LINKED * min(1.0, self.linked / len(text)) * ("content" not in kinds)
-                + HEADING * (len(tag) == 2 and tag[0] == "h")
-                + (LONG if text.count(" ") + 1 >= LONG_WORDS else SHORT)
-            )
-            self.blocks.append(Block(text, tuple(n for _, n, _ in self.open), score))
+            path = tuple(e.number for e in self.open)
+            self.blocks.append(Block(text, path, self.open[-1].tag if self.open else "", min(1.0, self.linked / len(text))))
         self.parts, self.linked = [], 0
 
     def close(self) -> None:
         super().close()
         self.flush()
+        _clear_wrappers(self.elements, self.blocks)
+        for block in self.blocks:
+            kinds = {self.elements[n].kind for n in block.path}
+            block.score = (
+                IN_BOILERPLATE * (not kinds.isdisjoint(SUSPECT))
+                + IN_CONTENT * ("content" in kinds)
+                + LINKED * block.linked * ("content" not in kinds)
+                + HEADING * (len(block.tag) == 2 and block.tag[0] == "h")
+                + (LONG if block.long else SHORT)
+            )
+
+
+def _clear_wrappers(elements: list[Element], blocks: list[Block]) -> None:
+    """Take back the suspicion of boilerplate from elements that hold the page's content.
+
+    Those are elements around the main element, forms around an article, and elements
+    with a suspicious name that hold most of the page's text, or an article while all
+    other long text is boilerplate.  Not so if an article stands outside, nor for comments
+    beside other long text: both may well be longer than what they belong to.
+    """
+    suspects = {e.number for e in elements if e.kind in SUSPECT}
+    if not suspects:
+        return
+    held = [0.0] * len(elements)
+    total = 0.0
+    around_main: set[int] = set()
+    around_article: set[int] = set()
+    inside: dict[int, list[int]] = {n: [] for n in suspects}  # blocks of each suspect
+    doubts = []  # number of suspects around each block
+    clear_long = 0  # long texts outside all suspects
+    clear_in: Counter[int] = Counter()  # texts outside all suspects, by the innermost content element
+
+    def count_clear(block: Block) -> None:
+        nonlocal clear_long
+        if block.linked < 0.5:
+            clear_long += block.long
+            clear_in[next((n for n in reversed(block.path) if elements[n].kind == "content"), -1)] += 1
+
+    for i, block in enumerate(blocks):
+        around = [elements[n] for n in block.path]
+        sure = next((j for j, e in enumerate(around) if e.kind == "boilerplate"), len(around))
+        around_main.update(block.path[: max((j + 1 for j, e in enumerate(around) if e.main), default=0)])
+        around_article.update(block.path[: max((j for j, e in enumerate(around[:sure]) if e.tag == "article"), default=0)])
+        if sure == len(around):
+            size = len(block.text) * (1 - block.linked)
+            total += size
+            for n in block.path:
+                held[n] += size
+        doubtful = [n for n in block.path if n in suspects]
+        for n in doubtful:
+            inside[n].append(i)
+        doubts.append(len(doubtful))
+        if not doubtful:
+            count_clear(block)
+
+    hidden = set()  # elements that are boilerplate, or inside it
+    for element in elements:
+        n = element.number
+        if element.parent in hidden:
+            hidden.add(n)
+        if n not in suspects or n in hidden:
+            continue
+        most = 2 * held[n] > total
+        if n in around_main or (element.kind == "form" and n in around_article):
+            holds = True
+        elif element.kind == "boilerplate" or not (most or n in around_article):
+            holds = False
+        elif most and not element.comments:
+            apart, parent = clear_in.total() - clear_in[-1], element.parent
+            while parent >= 0:
+                apart, parent = apart - clear_in[parent], elements[parent].parent
+            holds = not apart
+        else:
+            holds = not clear_long
+        if not holds:
+            hidden.add(n)
+            continue
+        element.kind = "content" if element.main else ""
+        for i in inside[n]:
+            doubts[i] -= 1
+            if not doubts[i]:
+                count_clear(blocks[i])
 
 
 def _smoothness(blocks: list[Block]) -> list[dict[int, float]]:
