@@ -267,6 +267,16 @@ def test_license_phrases_and_notices(spark):
     ]
 
 
+def test_license_labels_do_not_depend_on_the_other_texts(spark):
+    rows = {"Distributed under the MIT License": "mit", "MIT License": "mit", "Apache License, Version 2.0": "apache-2.0",
+            "# MIT License, or the Mozilla Public License": "mit,mpl-2.0", "Der Text ist mit der Hand geschrieben": ""}
+    german, english = "Wir fahren mit dem Zug", "released and licensed, a license for the public"
+    for others in ([], [german] * 300, [english] * 300):
+        docs = spark.createDataFrame(list(enumerate([*rows, *others])), "doc_id long, text string")
+        found = {r.doc_id: r.labels for r in license_scan.scan_licenses(docs).collect()}
+        assert [found[i] for i in range(len(rows))] == list(rows.values())
+
+
 PAGE = """<!DOCTYPE html><html><head><title>T</title><script>var a="<p>no</p>"</script></head><body>
 <header><a href="/">Home</a></header><nav><ul><li><a href="/a">Shops</a></li></ul></nav>
 <div class="cookie-notice">We use cookies.</div>

@@ -1,9 +1,10 @@
 """Licence notices in texts, found through a positional index of rare words.
 
-The notices' words are ranked by how few documents of the corpus hold them.  A text is
-matched to a notice only where the notice's rarest words stand at the same distances as
-in the notice; there its key phrase has to follow word for word.  Built from DataFrame
-functions only; each row is scanned in place, so nothing but word counts is shuffled.
+The words of the notices' key phrases are ranked by how few documents of the corpus hold
+them.  Each place of a key phrase's rarest word aligns the notice with the text; there the
+key phrase has to stand word for word, and it alone decides.  So every key phrase is found,
+and the ranking changes the work but not the labels.  Built from DataFrame functions only;
+each row is scanned in place, so nothing but word counts is shuffled.
 """
 
 from __future__ import annotations
@@ -51,8 +52,6 @@ NOTICES = (
     Notice("unlicense", "this is free and unencumbered software released into the public domain",
            "free and unencumbered software"),
 )
-# Words of a notice whose distances are compared.
-RARE_WORDS = 2
 
 
 def text_words(text: Column) -> Column:
@@ -65,11 +64,11 @@ def ascii_lower(word: Column) -> Column:
 
 
 def word_rarity(texts: DataFrame) -> dict[str, float]:
-    """Inverse document frequency of every word of the notices, over all rows of ``text``.
+    """Inverse document frequency of every word of the key phrases, over all rows of ``text``.
 
-    The result has one entry per word of ``NOTICES``, so it is small for any corpus.
+    The result has one entry per word of the keys of ``NOTICES``, so it is small for any corpus.
     """
-    known = sorted({w for n in NOTICES for w in n.text.split()})
+    known = sorted({w for n in NOTICES for w in n.key.split()})
     held = F.array_intersect(F.transform(text_words(F.col("text")), F.lower), F.array(*map(F.lit, known)))
     # The NULL entry that every row adds counts the rows.
     counts = dict(
@@ -120,13 +119,14 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     rarity = word_rarity(rows)
+    # Place of each key phrase in its notice, and place and text of its rarest word in the phrase.
     index = {
-        notice: sorted(enumerate(notice.text.split()), key=lambda p: (-rarity[p[1]], p[0]))[:RARE_WORDS]
+        notice: (notice.text.split(notice.key)[0].count(" "), *max(enumerate(notice.key.split()), key=lambda p: rarity[p[1]]))
         for notice in NOTICES
     }
     # A phrase is looked up by its last word, the rarest of each.
     anchors = {phrase: (len(phrase.split()) - 1, phrase.split()[-1]) for phrase in PHRASES}
-    listed = sorted({w for posts in index.values() for _, w in posts} | {w for _, w in anchors.values()})
+    listed = sorted({w for *_, w in index.values()} | {w for _, w in anchors.values()})
 
     words = F.col("words")
     spotted = F.transform(
@@ -142,10 +142,8 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         for i, (phrase, (offset, word)) in enumerate(anchors.items())
     ]
     shares = []
-    for i, (notice, posts) in enumerate(index.items()):
-        aligned = reduce(F.array_intersect, [_starts(hits, word, offset) for offset, word in posts])
-        key_at = notice.text.split(notice.key)[0].count(" ")
-        found = _where_phrase(words, aligned, notice.key, key_at)
+    for i, (notice, (key_at, offset, word)) in enumerate(index.items()):
+        found = _where_phrase(words, _starts(hits, word, key_at + offset), notice.key, key_at)
         shares.append(_best_share(words, found, notice.text).alias(f"s{i}"))
     labelled = scanned.select("id", F.size("words").cast("long").alias("n_words"), *places, *shares)
 
