@@ -183,13 +183,44 @@ def test_a_passage_travels_once_per_slice():
     shared = prose(rng, 13)
     rows = [(i, f"{i} {shared} {i}".encode()) for i in range(200, 0, -1)]
     batch = pa.record_batch([pa.array(c) for c in zip(*rows)], names=["id", "text"])
-    sent = repeated_passages.pack_windows(batch, 4, 13, repeated_passages._Vocabulary())
+    sent = repeated_passages.pack_windows(batch, 4, 13, repeated_passages._Vocabulary(), {})
     strings = [repeated_passages._unpack(p) for p in sent.column("packed").drop_null().to_pylist()]
     assert sum(text.count(shared.encode()) for *_, text in strings) == 1
     known = np.concatenate([np.frombuffer(r, np.int64).reshape(3, -1) for r in sent.column("ranges").drop_null().to_pylist()], axis=1)
     assert sorted(zip(*known.tolist())) == [(i, 1, 14) for i in range(2, 201)]
 
 
+def test_different_windows_around_a_frequent_phrase_are_spread(spark, monkeypatch):
+    rng = random.Random(8)
+
+    def hashed(words):
+        return int(repeated_passages._rolling(np.array([xxhash.xxh64_intdigest(w) for w in words], np.uint64), 3)[0])
+
+    def around():
+        return " ".join(str(rng.randrange(10**6)) for _ in range(12))
+
+    phrase = " ".join(min(([f"w{i}", "of", "the"] for i in range(20_000)), key=hashed))
+    texts = [(i, f"{around()} {phrase} {around()}") for i in range(600)]
+    texts += [(i + 600, text) for i, text in texts[:50]]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").repartition(3)
+    rows = docs.selectExpr("doc_id AS id", "CAST(text AS BINARY) AS text")
+    monkeypatch.setattr(repeated_passages, "FULL_BYTES", 40_000)
+    monkeypatch.setattr(repeated_passages, "PART_BYTES", 10_000)
+    parts = repeated_passages.overfull_buckets(rows, 64, 13)
+    assert len(parts) == 1
+
+    batch = pa.record_batch([pa.array([i for i, _ in texts]), pa.array([t.encode() for _, t in texts])], names=["id", "text"])
+    sent = repeated_passages.pack_windows(batch, 64, 13, repeated_passages._Vocabulary(), parts)
+    sizes = [int.from_bytes(p[:8], "little") for p in sent.column("packed").drop_null().to_pylist()]
+    assert max(sizes) < 40_000
+
+    monkeypatch.setattr(repeated_passages, "BUCKET_BYTES", 2_000)
+    found = by_id(repeated_passages.remove_repeats(docs))
+    for i, n, gone, kept in brute_removal(texts):
+        assert (found[i].n_words, found[i].n_removed, found[i].kept_sha256) == (n, gone, hashlib.sha256(kept).hexdigest())
+    assert sum(r.n_removed for r in found.values()) == 50 * 27
+
+
 def test_token_counts_match_the_library(docs, texts):
     library = Tokenizer.from_file(tokenizer("byte_bpe_50k.json"))
     found = by_id(token_counts.token_counts(docs, tokenizer("byte_bpe_50k.json"), 100))

@@ -8,6 +8,10 @@ equal minimisers and meet in one bucket, where sorting finds them exactly.
 Repeats inside a slice of documents are settled before anything is sent: of equal windows
 only those of the slice's smallest document travel.  A passage that stands in a third of
 all documents so sends its bucket one string per slice, not one per document.
+
+A frequent three-word phrase can be the minimiser of very many different windows.  Buckets
+that a sample of the documents shows to be overfull are divided by a hash of the whole
+window: equal windows still meet, so the sample decides on the sizes but not on the result.
 """
 
 from __future__ import annotations
@@ -30,6 +34,11 @@ WINDOW_WORDS = 13
 MINIMISER_WORDS = 3
 # Bytes of text whose windows make up one bucket, on average.
 BUCKET_BYTES = 4 << 20
+# Bytes of packed strings from which a bucket is divided, and which its parts hold on average.
+FULL_BYTES = 32 << 20
+PART_BYTES = 12 << 20
+# One in so many documents is measured for that.
+SAMPLE = 16
 # Distinct words whose hashes a task remembers at once.
 VOCABULARY = 1 << 18
 
@@ -109,9 +118,14 @@ def _joined_ranges(window: np.ndarray, text: np.ndarray, k: int) -> tuple[np.nda
     return window[opens], window[closes] - window[opens] + k
 
 
-def pack_windows(batch: pa.RecordBatch, buckets: int, k: int, vocabulary: _Vocabulary) -> pa.RecordBatch:
+def pack_windows(
+    batch: pa.RecordBatch, buckets: int, k: int, vocabulary: _Vocabulary, parts: dict[int, int]
+) -> pa.RecordBatch:
     """The windows of a slice of documents: ``packed``, one compressed row per bucket.
 
+    ``parts`` tells into how many parts an overfull bucket is divided; each of its windows
+    is a string of its own.  Parts are numbered from ``buckets`` on.
+
     Windows that repeat a smaller document of the slice are not sent; one more row holds
     their word ranges in ``ranges``.
     """
@@ -131,7 +145,9 @@ def pack_windows(batch: pa.RecordBatch, buckets: int, k: int, vocabulary: _Vocab
     windows = np.flatnonzero(inside)
     repeated = _repeated_windows(numbers, windows, doc_ids[doc[windows]], k)
     inside[repeated] = False
-    fresh = np.append(True, (least[1:] != least[:-1]) | ~inside[:-1])
+    home = (least % np.uint64(buckets)).astype(np.int64)
+    divided = np.isin(home, list(parts))
+    fresh = np.append(True, (least[1:] != least[:-1]) | ~inside[:-1]) | divided
     first = np.flatnonzero(fresh & inside)
     # A run ends before the next run or before the first window that is not sent.
     stops = np.append(np.flatnonzero(fresh | ~inside), len(least))
@@ -139,7 +155,10 @@ def pack_windows(batch: pa.RecordBatch, buckets: int, k: int, vocabulary: _Vocab
     text = b" ".join(words)
     ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)
     begins = np.append(0, ends)
-    bucket = (least[first] % np.uint64(buckets)).astype(np.int64)
+    bucket = home[first]
+    if len(alone := np.flatnonzero(divided[first])):
+        count = np.array([parts[b] for b in bucket[alone].tolist()], np.uint64)
+        bucket[alone] += buckets * (1 + (_rolling(values, k)[first[alone]] % count).astype(np.int64))
     order = np.argsort(bucket, kind="stable")
     first, last, bucket = first[order], last[order] + k - 1, bucket[order]
     head = doc_ids[doc[first]], first - doc_starts[doc[first]], last - first
@@ -188,6 +207,24 @@ def repeated_ranges(packed: list[bytes], k: int) -> tuple[np.ndarray, np.ndarray
     return doc[string[at]], first, first + covered
 
 
+def overfull_buckets(rows: DataFrame, buckets: int, k: int) -> dict[int, int]:
+    """Number of parts for each bucket of more than ``FULL_BYTES``, judged by a sample of ``rows``.
+
+    At most one entry per ``FULL_BYTES`` of packed strings.
+    """
+
+    def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            sent = pack_windows(batch, buckets, k, _Vocabulary(), {}).select(["bucket", "packed"])
+            sizes = [int.from_bytes(p[:8], "little") if p else 0 for p in sent.column("packed").to_pylist()]
+            yield pa.record_batch([sent.column("bucket"), pa.array(sizes, pa.int64())], names=["bucket", "size"])
+
+    sample = rows.where(F.pmod(F.xxhash64("id"), F.lit(SAMPLE)) == 0).mapInArrow(measure, "bucket long, size long")
+    sizes = sample.groupBy("bucket").agg((F.sum("size") * SAMPLE).alias("size")).where(F.col("size") > FULL_BYTES)
+    # Sent one by one, the windows of a string take up to ``k`` words each instead of sharing them.
+    return {r["bucket"]: 1 + r["size"] * k // (3 * PART_BYTES) for r in sizes.collect()}
+
+
 def find_repeats(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window_words: int = WINDOW_WORDS
 ) -> DataFrame:
@@ -197,12 +234,14 @@ def find_repeats(
     """
     k = window_words
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
+    rows = rows.where("id IS NOT NULL AND text IS NOT NULL")
     buckets = block_count(rows, "text", BUCKET_BYTES)
+    parts = overfull_buckets(rows, buckets, k)
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _Vocabulary()
         for batch in text_slices(batches):
-            yield pack_windows(batch, buckets, k, vocabulary)
+            yield pack_windows(batch, buckets, k, vocabulary, parts)
             if len(vocabulary) > VOCABULARY:
                 vocabulary = _Vocabulary()
 
@@ -212,7 +251,7 @@ def find_repeats(
         found = [np.stack(repeated_ranges(packed, k))] if packed else []
         return pa.table(list(np.concatenate(known + found, axis=1)), names=["id", "first", "stop"])
 
-    packed = rows.where("id IS NOT NULL AND text IS NOT NULL").mapInArrow(pack, "bucket long, packed binary, ranges binary")
+    packed = rows.mapInArrow(pack, "bucket long, packed binary, ranges binary")
     return packed.groupBy("bucket").applyInArrow(search, "id long, first long, stop long")
 
 
