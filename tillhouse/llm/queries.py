@@ -1,4 +1,4 @@
-"""Corpus jobs over a folder of tables: ``documents``, ``labels`` and ``pages``.
+"""Corpus jobs over a folder of tables: ``documents``, ``labels``, ``pages`` and ``embeddings``.
 
 Each takes ``(spark, data_dir)`` and applies one operator to a whole table.  Tokenizer
 files are looked up in the folder named by the environment variable ``TOKENIZER_DIR``.
@@ -12,11 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.bpe_codec import encode_digests
+from tillhouse.llm.collocations import collocations
 from tillhouse.llm.exact_dedup import copy_groups
 from tillhouse.llm.feature_digest import digest_with_edit
+from tillhouse.llm.hard_negatives import hard_negatives, whole_vector
 from tillhouse.llm.license_scan import scan_licenses
 from tillhouse.llm.packing import pack_documents
 from tillhouse.llm.page_text import extract_pages
+from tillhouse.llm.quality_rules import judge_quality
 from tillhouse.llm.repeated_passages import remove_repeats
 from tillhouse.llm.simhash import near_duplicates
 from tillhouse.llm.token_counts import token_counts
@@ -87,3 +90,26 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     return encode_digests(table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+
+
+def language_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strongest collocations of every language."""
+    return collocations(table(spark, data_dir, "documents"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality counts of every document, and whether it is kept."""
+    return judge_quality(table(spark, data_dir, "documents"))
+
+
+def mined_hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth vector.
+
+    Components become whole 256ths.  Every seventh vector counts under the next of the ten
+    labels, so that some near copies carry different labels.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = table(spark, data_dir, "embeddings").select(
+        "vec_id", label.alias("label"), whole_vector(F.col("embedding"), 256).alias("vector")
+    )
+    return hard_negatives(vectors, F.col("vec_id") % 100 == 0)
