@@ -44,6 +44,8 @@ CLEAN = bytes.maketrans(
     b"ABCDEFGHIJKLMNOPQRSTUVWXYZ" + ENDS, b"abcdefghijklmnopqrstuvwxyz" + BREAK * len(ENDS)
 )
 SLICE_BYTES = 16 << 20
+# Rows a task hands over at once: a slice can hold millions of different phrases.
+BATCH_ROWS = 1 << 16
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -121,13 +123,16 @@ def _count_active(
             code = code * len(vocabulary) + words[active + step]
         _, first, n = np.unique(code, return_index=True, return_counts=True)
         first = active[first]
-        parts = [vocabulary.take(pa.array(words[first + step])) for step in range(length)]
-        yield pa.record_batch({
-            "lang": pa.array([lang] * len(first), pa.string()),
-            "phrase": pc.binary_join_element_wise(*parts, b" ").cast(pa.string()),
-            "since": pa.array(begun[first].astype(np.int32)),
-            "n": pa.array(n.astype(np.int64)),
-        })
+        del code, active
+        for at in range(0, len(first), BATCH_ROWS):
+            some = first[at:at + BATCH_ROWS]
+            parts = [vocabulary.take(pa.array(words[some + step])) for step in range(length)]
+            yield pa.record_batch({
+                "lang": pa.repeat(pa.scalar(lang, pa.string()), len(some)),
+                "phrase": pc.binary_join_element_wise(*parts, b" ").cast(pa.string()),
+                "since": pa.array(begun[some].astype(np.int32)),
+                "n": pa.array(n[at:at + BATCH_ROWS].astype(np.int64)),
+            })
 
 
 def _reached(phrases: DataFrame) -> np.ndarray:
