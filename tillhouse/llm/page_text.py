@@ -22,8 +22,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.shared import text_slices
 
-# Elements whose text never shows in a page.
-UNSEEN = {"script", "style", "noscript", "template", "head", "svg", "iframe", "object", "select", "textarea", "button"}
+# Elements whose text never shows in a page.  A head holds nothing else, and may lack its end tag.
+UNSEEN = {"script", "style", "noscript", "template", "title", "svg", "iframe", "object", "select", "textarea", "button"}
+# Those that may stand inside one another.
+NESTED = {"template", "svg", "object"}
 # Elements without an end tag.
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 # Elements inside a line of text; all others start a new block.
@@ -43,6 +45,7 @@ BOILERPLATE_NAMES = {
     "related", "share", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
 NAME = re.compile(r"[a-z]+")
+LOWER = {upper: upper + 32 for upper in range(ord("A"), ord("Z") + 1)}
 # Names such as "has-sidebar" or "no-comments" tell of the page's layout, not of the element.
 LAYOUT_NAME = re.compile(r"(?<!\S)(?:has|no|with|without)[-_]\S+")
 # Elements whose names say nothing about their text.
@@ -54,9 +57,14 @@ IN_CONTENT = 3.0
 LINKED = -4.0  # times the share of characters inside links
 HEADING = 0.5
 LONG, SHORT = 1.0, -0.5  # blocks of at least, or under, LONG_WORDS words
+PLAIN = 2.0  # times the share outside links of a long block that nothing marks as boilerplate
 LONG_WORDS = 10
+# Elements that are often short in the midst of content.
+ITEMS = {"li", "dt", "dd", "td", "th", "pre", "blockquote", "figcaption"}
 # Cost of telling apart neighbours in one element; it falls with their distance in the tree.
 SMOOTHNESS = 1.0
+# Capacities up to this are used up.
+NOTHING = 1e-9
 
 
 @dataclass
@@ -85,19 +93,20 @@ class Element:
 class _Blocks(HTMLParser):
     """Collects the blocks of a page."""
 
-    def __init__(self) -> None:
+    def __init__(self, html: str) -> None:
         super().__init__(convert_charrefs=True)
+        self.html = html.translate(LOWER)
+        self.lines = [0, *(m.end() for m in re.finditer("\n", html))]
         self.blocks: list[Block] = []
         self.elements: list[Element] = []
         self.open: list[Element] = []
         self.unseen = 0
+        self.unclosed = False  # in an unseen element without an end tag, which the next block ends
         self.links = 0
         self.parts: list[str] = []
         self.linked = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag == "body":
-            self.unseen = 0  # a head may lack its end tag
         if tag == "a":
             self.links += 1
         if tag in INLINE or tag in VOID:
@@ -107,7 +116,10 @@ class _Blocks(HTMLParser):
                 self.flush()
             return
         if tag in UNSEEN:
-            self.unseen += 1
+            if self.unseen or self.has_end(tag):
+                self.unseen += 1
+            else:
+                self.unclosed = True
             return
         self.flush()
         if tag == "p":
@@ -116,6 +128,13 @@ class _Blocks(HTMLParser):
         self.elements.append(element)
         self.open.append(element)
 
+    def has_end(self, tag: str) -> bool:
+        """Whether the element that starts here has an end tag, before the next one of its kind unless they nest."""
+        line, offset = self.getpos()
+        start = self.lines[line - 1] + offset + 1
+        following = -1 if tag in NESTED else self.html.find(f"<{tag}", start)
+        return self.html.find(f"</{tag}", start, len(self.html) if following < 0 else following) >= 0
+
     def element(self, tag: str, attrs: list[tuple[str, str | None]]) -> Element:
         given = {k: LAYOUT_NAME.sub("", v.lower()) for k, v in attrs if k in ("class", "id", "role") and v}
         names = set() if tag in WHOLE else {w for v in given.values() for w in NAME.findall(v)}
@@ -153,7 +172,7 @@ class _Blocks(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
-        if not self.unseen:
+        if not self.unseen and not self.unclosed:
             self.parts.append(data)
             if self.links:
                 self.linked += len(data)
@@ -163,7 +182,7 @@ class _Blocks(HTMLParser):
         if text:
             path = tuple(e.number for e in self.open)
             self.blocks.append(Block(text, path, self.open[-1].tag if self.open else "", min(1.0, self.linked / len(text))))
-        self.parts, self.linked = [], 0
+        self.parts, self.linked, self.unclosed = [], 0, False
 
     def close(self) -> None:
         super().close()
@@ -171,12 +190,14 @@ class _Blocks(HTMLParser):
         _clear_wrappers(self.elements, self.blocks)
         for block in self.blocks:
             kinds = {self.elements[n].kind for n in block.path}
+            suspect = not kinds.isdisjoint(SUSPECT)
             block.score = (
-                IN_BOILERPLATE * (not kinds.isdisjoint(SUSPECT))
+                IN_BOILERPLATE * suspect
                 + IN_CONTENT * ("content" in kinds)
                 + LINKED * block.linked * ("content" not in kinds)
                 + HEADING * (len(block.tag) == 2 and block.tag[0] == "h")
-                + (LONG if block.long else SHORT)
+                + (LONG if block.long else SHORT * (suspect or block.tag not in ITEMS))
+                + PLAIN * (1 - block.linked) * (block.long and not suspect)
             )
 
 
@@ -283,35 +304,56 @@ def minimum_cut(scores: list[float], edges: list[dict[int, float]]) -> list[bool
     """
     left = list(scores)
     while True:
-        seen: dict[int, int] = {i: -1 for i, x in enumerate(left) if x > 1e-9}
-        queue = deque(seen)
-        end = -1
+        # Steps from the nearest source; all shortest ways to sinks are then filled in one pass.
+        steps = {i: 0 for i, x in enumerate(left) if x > NOTHING}
+        sources, queue, reached = list(steps), deque(steps), False
         while queue:
             i = queue.popleft()
-            if left[i] < -1e-9:
-                end = i
-                break
+            reached = reached or left[i] < -NOTHING
             for j, room in edges[i].items():
-                if room > 1e-9 and j not in seen:
-                    seen[j] = i
+                if room > NOTHING and j not in steps:
+                    steps[j] = steps[i] + 1
                     queue.append(j)
-        if end < 0:
-            return [i in seen for i in range(len(left))]
-        path = [end]
-        while seen[path[-1]] >= 0:
-            path.append(seen[path[-1]])
-        start = path[-1]
-        flow = min(left[start], -left[end], *(edges[a][b] for b, a in zip(path, path[1:])))
-        left[start] -= flow
-        left[end] += flow
-        for b, a in zip(path, path[1:]):
-            edges[a][b] -= flow
-            edges[b][a] += flow
+        if not reached:
+            return [i in steps for i in range(len(left))]
+        untried = {i: list(edges[i]) for i in steps}
+        for source in sources:
+            _fill(source, left, edges, steps, untried)
+
+
+def _fill(
+    source: int, left: list[float], edges: list[dict[int, float]], steps: dict[int, int], untried: dict[int, list[int]]
+) -> None:
+    """Send what ``source`` has left to sinks, always one step further from the sources."""
+    path = [source]
+    while path and left[source] > NOTHING:
+        i = path[-1]
+        if left[i] < -NOTHING:
+            hops = list(zip(path, path[1:]))
+            flow = min(left[source], -left[i], *(edges[a][b] for a, b in hops))
+            left[source] -= flow
+            left[i] += flow
+            for a, b in hops:
+                edges[a][b] -= flow
+                edges[b][a] += flow
+            full = next((n for n, (a, b) in enumerate(hops) if edges[a][b] <= NOTHING), len(hops))
+            del path[full + 1:]
+            continue
+        while untried[i]:
+            j = untried[i][-1]
+            if edges[i][j] > NOTHING and steps.get(j) == steps[i] + 1:
+                path.append(j)
+                break
+            untried[i].pop()
+        else:
+            path.pop()
+            if path:
+                untried[path[-1]].pop()
 
 
 def main_text(html: str) -> str:
     """The content blocks of a page, one a line."""
-    parser = _Blocks()
+    parser = _Blocks(html)
     parser.feed(html)
     parser.close()
     blocks = parser.blocks
@@ -325,7 +367,8 @@ def extract_pages(
     """One row per page: id, url, ``text`` and ``n_chars``, its length in characters.
 
     White space inside a block becomes one space, and character references are decoded.
-    A NULL page, an empty one and one without content give an empty text.
+    A NULL page, an empty one and one without content give an empty text; repeated pages
+    each give a row.
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
