@@ -139,8 +139,11 @@ def near_duplicates(
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **settings) -> DataFrame:
     """``docs`` with the row of the smallest id left of each near-duplicate component.
 
-    Rows without an id are kept.
+    Rows without an id are kept.  Where an id stands on different texts, each text is
+    judged by itself; rows that repeat both stay or go together.
     """
-    found = near_duplicates(docs, id_col, text_col, **settings)
-    dropped = found.where(F.col(id_col) != F.col("component_id")).select(id_col).distinct()
-    return docs.join(dropped, id_col, "left_anti").select(docs.columns)
+    key = F.when(docs[id_col].isNotNull(), F.struct(docs[id_col].alias("id"), F.xxhash64(docs[text_col]).alias("hash")))
+    found = near_duplicates(docs.select(key.alias("key"), docs[text_col].alias("text")), "key", "text", **settings)
+    dropped = found.where("key != component_id").select("key.*").distinct()
+    same = (docs[id_col] == dropped["id"]) & (F.xxhash64(docs[text_col]) == dropped["hash"])
+    return docs.join(dropped, same, "left_anti")
