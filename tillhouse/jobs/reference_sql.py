@@ -27,6 +27,8 @@ SHARED = (
     "gold_product_performance",
     "customer_latest_snapshot",
     "customer_360_latest",
+    "customer_records",
+    "customer_scd2_history",
     "api_products",
 )
 

@@ -16,6 +16,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.session import new_run_dir
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet to the shared work folder and read it back.
+
+    Cuts the lineage of an iterative or much reused result, so a lost executor costs one
+    stage at most.
+    """
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
 
 def quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))

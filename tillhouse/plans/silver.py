@@ -227,10 +227,10 @@ def rejected_customers(raw: DataFrame, rules=CUSTOMER_RULES) -> DataFrame:
 SNAPSHOT_COLUMNS = [c for c in SILVER_CUSTOMER_COLUMNS if c not in ("_ingested_at", "_processed_at")]
 
 
-def customer_latest_snapshot(raw_customers: DataFrame, rules=CUSTOMER_RULES) -> DataFrame:
-    """One current row per customer id: the most recently landed valid record.
+def latest_valid_customers(raw_customers: DataFrame, keys: Sequence[str], rules=CUSTOMER_RULES) -> DataFrame:
+    """The cleaned columns and ``landed_at`` of the last valid customer record per ``keys``.
 
-    Valid means passing the silver drop rules.  The latest row is the one with the
+    Valid means passing the silver drop rules.  The last record is the one with the
     greatest ``landed_at``, then ``source_file``, then the raw record values in
     column order (NULL lowest), so the pick is deterministic.  It is chosen by a
     partial aggregation, which stays balanced however many records one customer has.
@@ -245,11 +245,16 @@ def customer_latest_snapshot(raw_customers: DataFrame, rules=CUSTOMER_RULES) ->
         ),
         rules,
     ).select(*[F.col(f"_raw.{c}").alias(c) for c in raw_columns])
-    latest = latest_per_key(valid, ["customer_id"], order, columns=raw_columns)
+    latest = latest_per_key(valid, keys, order, columns=raw_columns)
     cleaned = with_ingest_time(latest).select(*customer_columns(), F.col("landed_at"))
     return cleaned.select(*SNAPSHOT_COLUMNS, "landed_at")
 
 
+def customer_latest_snapshot(raw_customers: DataFrame, rules=CUSTOMER_RULES) -> DataFrame:
+    """One current row per customer id: the most recently landed valid record."""
+    return latest_valid_customers(raw_customers, ["customer_id"], rules)
+
+
 ENRICHED_CUSTOMER_COLUMNS = {
     "customer_name": "full_name",
     "customer_email": "email",
