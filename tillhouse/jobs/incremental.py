@@ -8,21 +8,20 @@ same work folder processes only the files that landed since.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators import tables
 from tillhouse.plans import silver
 from tillhouse.session import new_run_dir
 from tillhouse.sources import feeds, files
-from tillhouse.streaming import refresh as lake_refresh
+from tillhouse.streaming import daily_sales
 from tillhouse.streaming.ingest import (
     append_stream,
     file_stream,
-    ingest_landing,
+    ingest_records,
     landing_schema,
     read_stored_schema,
+    run_all_to_end,
     run_to_end,
 )
 from tillhouse.streaming.refresh import LANDING_HINTS, Lakehouse
@@ -40,21 +39,32 @@ def ingest_bronze(
 ) -> DataFrame:
     """Ingest every new landed file of ``entity`` into catalog table ``bronze_<entity>``; return its rows.
 
-    State lives below ``work_dir``: ``bronze_<entity>/`` (data), ``checkpoints/``
-    and ``schemas/`` (the inferred landing schema, stored on the first run).
+    Lines that cannot be read go to table ``unreadable_<entity>``.  State lives below
+    ``work_dir``: a folder per table, ``checkpoints/`` and ``schemas/`` (the inferred
+    landing schema, stored on the first run).
     """
     name = f"bronze_{entity}"
-    target = f"{work_dir}/{name}"
-    query = ingest_landing(
-        spark, landing_dir, target, f"{work_dir}/checkpoints/{name}", f"{work_dir}/schemas/{entity}",
-        hints=LANDING_HINTS, order=feeds.field_names(ENTITY_SCHEMAS[entity]),
-        max_files_per_trigger=max_files_per_trigger,
+    target, quarantine = f"{work_dir}/{name}", f"{work_dir}/unreadable_{entity}"
+    feed = ENTITY_SCHEMAS[entity]
+    run_all_to_end(
+        ingest_records(
+            spark, landing_dir, target, quarantine, f"{work_dir}/checkpoints/{name}", f"{work_dir}/schemas/{entity}",
+            feeds.record_fields(feed), LANDING_HINTS, feeds.field_names(feed), max_files_per_trigger,
+        )
     )
-    run_to_end(query)
     tables.register(spark, name, target, f"Landed {entity} as received", {"quality": "bronze"})
+    tables.register(
+        spark, f"unreadable_{entity}", quarantine, f"Lines of landed {entity} files that cannot be read",
+        {"quality": "quarantine"},
+    )
     return spark.read.parquet(target)
 
 
+def unreadable_lines(spark: SparkSession, work_dir: str, entity: str = "orders") -> DataFrame:
+    """Lines that :func:`ingest_bronze` could not read: ``file_path, corrupt_record, readable_fields``."""
+    return spark.read.parquet(f"{work_dir}/unreadable_{entity}")
+
+
 def stored_landing_schema(spark: SparkSession, landing_dir: str, work_dir: str, entity: str = "orders") -> DataFrame:
     """The landing schema as stored on the first run (inferring it if none is stored)."""
     schema_dir = f"{work_dir}/schemas/{entity}"
@@ -70,7 +80,7 @@ def ingest_with_lineage(
     name = f"lineage_{entity}"
     schema = landing_schema(
         spark, landing_dir, f"{work_dir}/schemas/{entity}", hints=LANDING_HINTS,
-        order=feeds.field_names(ENTITY_SCHEMAS[entity]),
+        order=feeds.field_names(ENTITY_SCHEMAS[entity]), declared=feeds.record_fields(ENTITY_SCHEMAS[entity]),
     )
     stream = file_stream(spark, landing_dir, schema, lineage_column="_source_file")
     run_to_end(append_stream(stream, f"{work_dir}/{name}", f"{work_dir}/checkpoints/{name}"))
@@ -91,6 +101,18 @@ def silver_from_bronze(
     return spark.read.parquet(target).select(*silver.SILVER_ORDER_COLUMNS)
 
 
+def incremental_daily_sales(spark: SparkSession, silver_dir: str, work_dir: str, wave: int | None = None) -> DataFrame:
+    """Bring the stored daily sales up to date with the rows appended to ``silver_dir``; return them.
+
+    Only order dates that got new sold orders are written; ``refreshed_in_wave`` says
+    when a date was last written (``wave``, or the number of the update).
+    """
+    sales, checkpoint = f"{work_dir}/gold_daily_sales", f"{work_dir}/checkpoints/gold_daily_sales"
+    daily_sales.update(spark, silver_dir, sales, checkpoint, wave)
+    daily_sales.register(spark, "daily_sales_current", sales, "Sales per order date and product category")
+    return daily_sales.read(spark, sales)
+
+
 def streamed_rule_counts(
     spark: SparkSession, bronze_dirs: dict[str, str], work_dir: str
 ) -> DataFrame:
@@ -139,18 +161,6 @@ def lakehouse(root: str, orders_landing: str, customers_landing: str, schema: st
     return Lakehouse(root=root, orders_landing=orders_landing, customers_landing=customers_landing, schema=schema)
 
 
-def refresh_lakehouse(
-    spark: SparkSession,
-    orders_landing: str,
-    customers_landing: str,
-    root: str,
-    schema: str = "retail",
-    as_of: dt.date | str | None = None,
-) -> DataFrame:
-    """One triggered refresh over two landing zones; ``dataset, row_count`` of the stored tables."""
-    return lake_refresh.refresh(spark, lakehouse(root, orders_landing, customers_landing, schema), as_of)
-
-
 # -- file exports and schema inference over the given tables ------------------------
 
 def json_lines_export(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators import tables
@@ -10,6 +12,7 @@ from tillhouse.session import new_run_dir
 from tillhouse.sources import feeds, rest
 
 PRODUCTS_TABLE = "products"
+RESPONSES_TABLE = "catalogue_responses"
 
 
 def _products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +31,22 @@ def rest_products_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return rest.product_rows(pages)
 
 
+def fetch_catalogue(
+    urls: DataFrame, fetch: Callable[[str, float], tuple[int, str]] | None = None, attempts: int = 3
+) -> DataFrame:
+    """Request every distinct ``url`` once and store the answers as table ``catalogue_responses``.
+
+    Returns ``url, status, body, error``.  A failed page is a row like any other, with its
+    status and the start of the answer as ``error``.
+    """
+    spark = urls.sparkSession
+    tables.replace_table(
+        rest.responses(rest.fetch_pages(urls, fetch, attempts=attempts)), RESPONSES_TABLE,
+        new_run_dir(spark, RESPONSES_TABLE), "Answers of the catalogue API per requested page", {"quality": "bronze"},
+    )
+    return spark.table(RESPONSES_TABLE)
+
+
 def product_rank_per_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.rank_within_id(_products(spark, data_dir))
 

@@ -117,11 +117,6 @@ def failed_rule_names(rules: Sequence[Expectation]) -> Column:
     return F.filter(names, lambda x: x.isNotNull())
 
 
-def count_failures(df: DataFrame, rule: Expectation) -> int:
-    """Number of rows failing ``rule`` (one aggregation job)."""
-    return int(df.agg(F.count_if(~rule.passes()).alias("n")).first()["n"])
-
-
 def check_fail_rules(df: DataFrame, dataset: str, rules: Sequence[Expectation]) -> None:
     """Raise :class:`ExpectationFailed` if any row breaks a fail rule.
 

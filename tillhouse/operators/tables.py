@@ -66,6 +66,23 @@ def register(
     describe(spark, name, comment, properties)
 
 
+def create_view(spark: SparkSession, name: str, sql: str, comment: str, properties: dict) -> None:
+    """Store ``sql`` as catalog view ``name``; a table of that name loses its name but not its files."""
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "VIEW":
+        spark.sql(f"DROP TABLE {quote(name)}")
+    escaped = comment.replace("'", "\\'")
+    props = ", ".join(f"'{k}' = '{v}'" for k, v in properties.items())
+    spark.sql(f"CREATE OR REPLACE VIEW {quote(name)} COMMENT '{escaped}' TBLPROPERTIES ({props}) AS {sql}")
+
+
+def table_property(spark: SparkSession, name: str, key: str) -> str | None:
+    """Value of a table property; None if the table or the property is missing."""
+    if not spark.catalog.tableExists(name):
+        return None
+    found = spark.sql(f"SHOW TBLPROPERTIES {quote(name)}").where(F.col("key") == key).first()
+    return found["value"] if found else None
+
+
 def table_location(spark: SparkSession, name: str) -> str:
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {quote(name)}").filter(F.col("col_name") == "Location")
     return rows.first()["data_type"]

@@ -56,6 +56,11 @@ def field_names(ddl: str) -> list[str]:
     return [part.split()[0].strip("`") for part in ddl.split(",")]
 
 
+def record_fields(ddl: str) -> str:
+    """The fields of a feed's records, without those that say where they landed."""
+    return ", ".join(part for part in ddl.split(", ") if part.split()[0] not in LANDING_COLUMNS)
+
+
 ORDER_RECORD_COLUMNS = [c for c in field_names(ORDER_FEED_SCHEMA) if c not in LANDING_COLUMNS]
 CUSTOMER_RECORD_COLUMNS = [c for c in field_names(CUSTOMER_FEED_SCHEMA) if c not in LANDING_COLUMNS]
 

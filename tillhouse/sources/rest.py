@@ -1,6 +1,6 @@
 """Product catalogue REST responses: fetching pages and turning bodies into rows.
 
-Fetching runs inside ``mapInPandas`` tasks: the URLs are split over partitions and
+Fetching runs inside ``mapInArrow`` tasks: the URLs are split over partitions and
 each task issues its own GET requests, so no response passes through the Spark
 driver.
 Parsing is pure Spark SQL (``from_json`` and ``explode``) over a column of bodies,
@@ -10,8 +10,10 @@ so it scales with the number of pages like any other scan.
 from __future__ import annotations
 
 import datetime as dt
+import time
 from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,10 @@ PRODUCT_SCHEMA = "id int, title string, description string, price double"
 PRODUCT_COLUMNS = ["id", "title", "description", "price"]
 # How much of a failed body is kept in the quarantine.
 BODY_PREVIEW_CHARS = 500
+# Status recorded for a request that got no answer at all.
+NO_ANSWER = 599
+# Answers worth asking for again: too many requests, and errors of the server or the way to it.
+RETRY_STATUSES = frozenset({429, 500, 502, 503, 504, NO_ANSWER})
 
 _ENVELOPE = "products array<string>, _corrupt string"
 
@@ -88,53 +94,62 @@ def _default_fetch(url: str, timeout: float) -> tuple[int, str]:
 
 
 def fetch_pages(
-    spark: SparkSession,
     urls: DataFrame,
     fetch: Callable[[str, float], tuple[int, str]] | None = None,
     timeout: float = 30.0,
+    attempts: int = 3,
+    tasks: int | None = None,
 ) -> DataFrame:
-    """Fetch every URL of ``urls`` (a frame with ``page_id`` and ``url``) on the executors.
-
-    Returns the same shape as stored pages: ``page_id, url, status, fetched_at, body``.
-    ``fetch(url, timeout) -> (status, body)`` can be replaced, e.g. to read ``file://``
-    pages in tests or to add authentication.  A failed request is recorded with its
-    status rather than raised, so it lands in the quarantine.
+    """Fetch every distinct ``url`` on the executors: ``url, status, fetched_at, body``.
+
+    The requests are spread over ``tasks`` tasks (default: one per core) and each answer is
+    handed on as it comes, so no task holds many bodies.  Answers of ``RETRY_STATUSES`` are
+    asked for again, ``attempts`` times in all, with growing pauses.  A page that still
+    fails keeps its last answer; without any answer it gets status 599 and the error.
+    ``fetch(url, timeout) -> (status, body)`` can be replaced, for example to add
+    authentication.  Store the result before using it twice: each use sends the requests.
     """
     do_fetch = fetch or _default_fetch
 
+    def answer(url: str) -> tuple[int, str]:
+        for attempt in range(attempts):
+            if attempt:
+                time.sleep(2 ** (attempt - 1))
+            try:
+                status, body = do_fetch(url, timeout)
+            except Exception as exc:
+                status, body = NO_ANSWER, f"{type(exc).__name__}: {exc}"
+            if status not in RETRY_STATUSES:
+                break
+        return status, body
+
     def fetch_partition(batches: Iterator) -> Iterator:
-        import pandas as pd
-
-        for pdf in batches:
-            statuses, bodies, times = [], [], []
-            for url in pdf["url"]:
-                try:
-                    status, body = do_fetch(url, timeout)
-                except Exception as exc:  # network errors become a quarantined page
-                    status, body = 599, f"{type(exc).__name__}: {exc}"
-                statuses.append(int(status))
-                bodies.append(body)
-                times.append(pd.Timestamp(dt.datetime.now(dt.timezone.utc)).tz_localize(None))
-            yield pd.DataFrame(
-                {
-                    "page_id": pdf["page_id"].astype("int64"),
-                    "url": pdf["url"],
-                    "status": pd.Series(statuses, dtype="int32"),
-                    "fetched_at": pd.Series(times, dtype="datetime64[us]"),
-                    "body": bodies,
-                }
-            )
-
-    return urls.select("page_id", "url").mapInPandas(
-        fetch_partition, "page_id bigint, url string, status int, fetched_at timestamp, body string"
+        for batch in batches:
+            for url in batch.column(0).to_pylist():
+                status, body = answer(url)
+                now = dt.datetime.now(dt.timezone.utc)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([url]), pa.array([status], pa.int32()), pa.array([now], pa.timestamp("us", "UTC")),
+                     pa.array([body], pa.string())],
+                    ["url", "status", "fetched_at", "body"],
+                )
+
+    spread = tasks or urls.sparkSession.sparkContext.defaultParallelism
+    wanted = urls.select("url").where("url IS NOT NULL").distinct().repartition(spread)
+    return wanted.mapInArrow(fetch_partition, "url string, status int, fetched_at timestamp, body string")
+
+
+def responses(fetched: DataFrame, ok_status: int = 200) -> DataFrame:
+    """``url, status, body, error``: the body of each good page, the start of each other answer."""
+    good = F.col("status") == ok_status
+    return fetched.select(
+        "url", "status", F.when(good, F.col("body")).alias("body"),
+        F.when(~good, F.substring("body", 1, BODY_PREVIEW_CHARS)).alias("error"),
     )
 
 
 def page_urls(spark: SparkSession, base_url: str, page_size: int, pages: int) -> DataFrame:
-    """Paged catalogue URLs ``base?limit=n&skip=k`` as a distributed frame."""
+    """The addresses ``base?limit=n&skip=k`` of a paged catalogue, as rows to fetch."""
     sep = "&" if "?" in base_url else "?"
-    return spark.range(pages).select(
-        (F.col("id") + 1).alias("page_id"),
-        F.format_string(f"{base_url}{sep}limit=%d&skip=%d", F.lit(page_size), F.col("id") * page_size).alias("url"),
-    )
-
+    skip = (F.col("id") * page_size).cast("string")
+    return spark.range(pages).select(F.concat(F.lit(f"{base_url}{sep}limit={page_size}&skip="), skip).alias("url"))

@@ -9,9 +9,13 @@ crashes and replays.
 
 File streams need a schema.  On the first run it is inferred from the files
 present and stored beside the checkpoint; later runs reuse it unchanged, so a
-field that first appears later adds no column.  ``hints`` override the type of
-named columns (for example a landing time that text inference would leave as a
-string).
+field that first appears later adds no column unless it is declared.  ``hints``
+override the type of named columns (for example a landing time that text inference
+would leave as a string).
+
+A line of JSON that cannot be read in that schema is no record: ``file_stream``
+leaves it out, and ``quarantine_unreadable`` stores its text.  Both read the same files
+with the same schema, so every line ends up on exactly one side.
 """
 
 from __future__ import annotations
@@ -32,6 +36,9 @@ JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 # source; landed files are kept for good, so the limit is set far out.
 MAX_FILE_AGE = "36500d"
 
+# Column in which Spark's JSON reader puts the text of a line that it cannot read.
+UNREADABLE = "_corrupt_record"
+
 
 def read_stored_schema(spark: SparkSession, schema_dir: str) -> T.StructType | None:
     """The schema stored in ``schema_dir``, or None when nothing is stored yet."""
@@ -65,7 +72,7 @@ def infer_schema(
         raise ValueError(
             f"cannot infer a schema from {landing_dir!r}: no files yet; give an explicit schema"
         ) from exc
-    return schema
+    return T.StructType([f for f in schema.fields if f.name != UNREADABLE])
 
 
 def apply_hints(
@@ -94,9 +101,10 @@ def landing_schema(
 ) -> T.StructType:
     """The stored schema of a landing zone, inferring and storing it on the first run.
 
-    Fields of ``declared`` (a DDL schema) that the stored schema lacks are added, so a
-    field first seen in a later file is read too.  While nothing has landed, ``declared``
-    alone is used and nothing is stored.
+    Fields of ``declared`` (a DDL schema) keep their declared type, and those that the
+    stored schema lacks are added, so a field that is NULL or missing in the first files
+    is read from later ones.  While nothing has landed, ``declared`` alone is used and
+    nothing is stored.
     """
     known = T.StructType.fromDDL(declared) if declared else T.StructType()
     stored = read_stored_schema(spark, schema_dir)
@@ -108,8 +116,8 @@ def landing_schema(
                 raise
             return apply_hints(known, hints, order)
         write_stored_schema(spark, stored, schema_dir)
-    missing = [f for f in known.fields if f.name not in stored.fieldNames()]
-    return apply_hints(T.StructType(stored.fields + missing), hints, order)
+    others = [f for f in stored.fields if f.name not in known.fieldNames()]
+    return apply_hints(T.StructType(known.fields + others), hints, order or stored.fieldNames())
 
 
 def file_stream(
@@ -123,8 +131,30 @@ def file_stream(
 ) -> DataFrame:
     """New files of ``landing_dir`` as a stream, stamped with ``_ingested_at``.
 
-    ``lineage_column`` adds the full path of the file each row came from.
+    ``lineage_column`` adds the full path of the file each row came from.  Unreadable
+    lines of JSON give no row.
     """
+    stream = _landed(spark, landing_dir, schema, fmt, options, max_files_per_trigger)
+    columns = [F.col(c) for c in schema.fieldNames()]
+    columns.append(F.current_timestamp().alias("_ingested_at"))
+    if lineage_column:
+        columns.append(F.col("_metadata.file_path").alias(lineage_column))
+    if fmt == "json":
+        stream = stream.where(F.col(UNREADABLE).isNull())
+    return stream.select(*columns)
+
+
+def _landed(
+    spark: SparkSession,
+    landing_dir: str,
+    schema: T.StructType,
+    fmt: str,
+    options: dict[str, str] | None,
+    max_files_per_trigger: int | None,
+) -> DataFrame:
+    """The stream of all lines of new files; for JSON with the text of unreadable ones."""
+    if fmt == "json":
+        schema = T.StructType([*schema.fields, T.StructField(UNREADABLE, T.StringType())])
     reader = (
         spark.readStream.format(fmt)
         .schema(schema)
@@ -134,14 +164,10 @@ def file_stream(
     )
     if fmt == "json":
         reader = reader.option("timestampFormat", JSON_TIMESTAMP_FORMAT)
+        reader = reader.option("columnNameOfCorruptRecord", UNREADABLE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.load(landing_dir)
-    columns = [F.col(c) for c in stream.columns]
-    columns.append(F.current_timestamp().alias("_ingested_at"))
-    if lineage_column:
-        columns.append(F.col("_metadata.file_path").alias(lineage_column))
-    return stream.select(*columns)
+    return reader.load(landing_dir)
 
 
 def append_stream(
@@ -189,27 +215,53 @@ def run_all_to_end(queries: Sequence[StreamingQuery]) -> None:
         raise errors[0]
 
 
-def ingest_landing(
+def quarantine_unreadable(
+    spark: SparkSession,
+    landing_dir: str,
+    schema: T.StructType,
+    target_dir: str,
+    checkpoint_dir: str,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Start storing every unreadable line of not-yet-seen JSON files below ``landing_dir``.
+
+    The quarantine holds ``file_path``, ``corrupt_record`` (the line's whole text),
+    ``readable_fields`` (JSON text of the fields that could still be read) and
+    ``_ingested_at``.  ``schema`` must be the one the records are ingested with.
+    """
+    lines = _landed(spark, landing_dir, schema, "json", None, max_files_per_trigger)
+    unreadable = lines.where(F.col(UNREADABLE).isNotNull()).select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col(UNREADABLE).alias("corrupt_record"),
+        F.to_json(F.struct(*schema.fieldNames())).alias("readable_fields"),
+        F.current_timestamp().alias("_ingested_at"),
+    )
+    return append_stream(unreadable, target_dir, checkpoint_dir)
+
+
+def ingest_records(
     spark: SparkSession,
     landing_dir: str,
     target_dir: str,
+    quarantine_dir: str,
     checkpoint_dir: str,
     schema_dir: str,
-    fmt: str = "json",
+    declared: str,
     hints: dict[str, str] | None = None,
     order: Sequence[str] | None = None,
-    options: dict[str, str] | None = None,
-    lineage_column: str | None = None,
     max_files_per_trigger: int | None = None,
-    declared: str | None = None,
-) -> StreamingQuery:
-    """Start ingesting every not-yet-seen file of ``landing_dir`` into ``target_dir``.
+) -> list[StreamingQuery]:
+    """Start ingesting new JSON files: records to ``target_dir``, unreadable lines to ``quarantine_dir``.
 
-    The returned query runs with ``availableNow``: it processes what has landed and
-    stops.  Call :func:`run_to_end` to wait for it.
+    The two streams run side by side, each with its own checkpoint and exactly-once sink.
+    A run that is killed leaves each of them at its last finished batch, and the next run
+    brings both to the same files, so the two folders together hold every line once.
     """
-    schema = landing_schema(spark, landing_dir, schema_dir, fmt, hints, order, options, declared)
-    stream = file_stream(
-        spark, landing_dir, schema, fmt, options, max_files_per_trigger, lineage_column
-    )
-    return append_stream(stream, target_dir, checkpoint_dir)
+    schema = landing_schema(spark, landing_dir, schema_dir, "json", hints, order, declared=declared)
+    records = file_stream(spark, landing_dir, schema, max_files_per_trigger=max_files_per_trigger)
+    return [
+        append_stream(records, target_dir, checkpoint_dir),
+        quarantine_unreadable(
+            spark, landing_dir, schema, quarantine_dir, f"{checkpoint_dir}_unreadable", max_files_per_trigger
+        ),
+    ]

@@ -7,9 +7,10 @@ A refresh processes everything that has landed since the previous run and stops:
 2. **silver** -- a table-to-table stream feeds the new bronze rows through the
    cleaning and drop rules; a second stream on the same bronze rows records the
    rule counts and quarantines the dropped rows, batch by batch;
-3. **gold** -- the three aggregates are recomputed in batch from the stored silver
-   tables and replace their tables (a new folder, then a catalog switch), so rows
-   that land late into earlier dates are reflected;
+3. **gold** -- daily sales are updated for the order dates that new orders touch, late
+   ones included; customer 360 and product performance are recomputed from the stored
+   silver tables and replace their tables (a new folder, then a catalog switch), unless
+   silver and the reporting date are as they were;
 4. **quality** -- one metrics row per silver table is appended.
 
 Every stream has its own checkpoint, so a run that is killed part-way is simply
@@ -20,7 +21,7 @@ micro-batch is not written twice.  Layout below ``root``::
     checkpoints/<stream>/     one checkpoint per stream
     schemas/<landing zone>/   stored inferred landing schema
     rules/<dataset>/          rule counts per micro-batch
-    quarantine/<dataset>/     rows removed by drop rules
+    quarantine/<dataset>/     unreadable lines (bronze) and rows removed by drop rules (silver)
 """
 
 from __future__ import annotations
@@ -32,12 +33,14 @@ from dataclasses import dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.operators import tables
 from tillhouse.plans import gold, silver
-from tillhouse.sources.feeds import CUSTOMER_FEED_SCHEMA, LANDING_COLUMNS, ORDER_FEED_SCHEMA, field_names
-from tillhouse.streaming.ingest import ingest_landing, run_all_to_end
-from tillhouse.streaming.table_feed import audit_rules, feed_table, summed_quality, summed_rule_counts
+from tillhouse.sources.feeds import CUSTOMER_FEED_SCHEMA, ORDER_FEED_SCHEMA, field_names, record_fields
+from tillhouse.streaming import daily_sales
+from tillhouse.streaming.ingest import ingest_records, run_all_to_end
+from tillhouse.streaming.table_feed import audit_rules, feed_table, summed_quality
 
 # The landing time is written as ISO text; text inference would keep it a string.
 LANDING_HINTS = {"landed_at": "timestamp"}
@@ -53,6 +56,9 @@ DATASETS = {
     "gold_product_performance": ("Sales and reach per product from completed orders", "gold"),
 }
 
+# Table property that tells which silver rows (and date) a gold table was made from.
+MADE_FROM = "made_from"
+
 AUDIT_LOG_DDL = (
     "audit_id STRING NOT NULL, event_type STRING NOT NULL, event_timestamp TIMESTAMP NOT NULL, "
     "user_id STRING, details STRING"
@@ -115,28 +121,31 @@ def prepare(spark: SparkSession, lake: Lakehouse) -> None:
     )
 
 
-def _record_fields(feed: str) -> str:
-    """The fields of a feed's records, without those that say where they landed."""
-    return ", ".join(part for part in feed.split(", ") if part.split()[0] not in LANDING_COLUMNS)
+ZONES = {"orders": ORDER_FEED_SCHEMA, "customers": CUSTOMER_FEED_SCHEMA}
 
 
-def refresh_bronze(spark: SparkSession, lake: Lakehouse, max_files_per_trigger: int | None = None) -> None:
-    zones = (
-        ("orders", lake.orders_landing, "bronze_orders", ORDER_FEED_SCHEMA),
-        ("customers", lake.customers_landing, "bronze_customers", CUSTOMER_FEED_SCHEMA),
+def bronze_streams(
+    spark: SparkSession, lake: Lakehouse, zone: str, max_files_per_trigger: int | None = None
+) -> list[StreamingQuery]:
+    """Start ingesting the new files of landing zone ``orders`` or ``customers``."""
+    name, feed = f"bronze_{zone}", ZONES[zone]
+    landing = lake.orders_landing if zone == "orders" else lake.customers_landing
+    return ingest_records(
+        spark, landing, lake.table_dir(name), lake.quarantine_dir(name), lake.checkpoint(name), lake.schema_dir(zone),
+        record_fields(feed), LANDING_HINTS, field_names(feed), max_files_per_trigger,
     )
+
+
+def refresh_bronze(spark: SparkSession, lake: Lakehouse, max_files_per_trigger: int | None = None) -> None:
     # Both zones stream side by side; the second zone's schema pass overlaps the first stream.
     queries = []
     try:
-        for zone, landing, name, feed in zones:
-            queries.append(ingest_landing(
-                spark, landing, lake.table_dir(name), lake.checkpoint(name), lake.schema_dir(zone),
-                hints=LANDING_HINTS, order=field_names(feed), max_files_per_trigger=max_files_per_trigger,
-                declared=_record_fields(feed),
-            ))
+        for zone in ZONES:
+            queries += bronze_streams(spark, lake, zone, max_files_per_trigger)
     finally:
         run_all_to_end(queries)
-    for _, _, name, _ in zones:
+    for zone in ZONES:
+        name = f"bronze_{zone}"
         if _has_rows(spark, lake.table_dir(name)):
             _register(spark, lake, name, lake.table_dir(name))
 
@@ -192,7 +201,7 @@ def read_silver(spark: SparkSession, lake: Lakehouse) -> tuple[DataFrame, DataFr
         if _has_rows(spark, lake.table_dir(name)):
             found.append(spark.read.parquet(lake.table_dir(name)))
         else:
-            found.append(clean(spark.createDataFrame([], f"{_record_fields(feed)}, _ingested_at timestamp")))
+            found.append(clean(spark.createDataFrame([], f"{record_fields(feed)}, _ingested_at timestamp")))
     return found[0], found[1]
 
 
@@ -204,20 +213,43 @@ def enriched_view(spark: SparkSession, lake: Lakehouse, view: str = "orders_enri
 
 
 def refresh_gold(spark: SparkSession, lake: Lakehouse, as_of: dt.date | str | None = None) -> None:
+    """Bring the gold tables up to date with silver.
+
+    Daily sales are updated for the order dates that got new orders.  The other two tables
+    are replaced, unless they were made from the same silver rows for the same ``as_of``
+    date: silver only grows, so equal row counts mean equal rows.
+    """
     orders, customers = read_silver(spark, lake)
+    sales = lake.table_dir("gold_daily_sales")
+
+    def update_daily_sales() -> None:
+        if _has_rows(spark, lake.table_dir("silver_orders")):
+            daily_sales.update(spark, lake.table_dir("silver_orders"), sales, lake.checkpoint("gold_daily_sales"))
+        else:
+            daily_sales.ensure(spark, orders, sales)
+
+    today = spark.range(1).select(gold.as_of_date(as_of).cast("string")).first()[0]
+    order_rows = orders.count()
     outputs = {
-        "gold_daily_sales": gold.daily_sales(orders),
-        "gold_customer_360": gold.customer_360(orders, customers, as_of),
-        "gold_product_performance": gold.product_performance(orders),
+        "gold_customer_360": (gold.customer_360(orders, customers, as_of), f"{order_rows}, {customers.count()}, {today}"),
+        "gold_product_performance": (gold.product_performance(orders), f"{order_rows}"),
+    }
+    stale = {
+        name: output for name, output in outputs.items()
+        if tables.table_property(spark, lake.table(name), MADE_FROM) != output[1]
     }
-    # The three aggregates are independent jobs: write their new folders at once, then
-    # switch the catalog pointers one by one.
-    with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
-        written = dict(zip(outputs, pool.map(
-            lambda item: tables.write_version(item[1], lake.table_dir(item[0])), outputs.items()
-        )))
+    # The aggregates are independent jobs: write their new folders at once, then switch
+    # the catalog pointers one by one.
+    with ThreadPoolExecutor(max_workers=len(outputs) + 1) as pool:
+        updating = pool.submit(update_daily_sales)
+        written = {
+            name: pool.submit(tables.write_version, df, lake.table_dir(name)) for name, (df, _) in stale.items()
+        }
+        updating.result()
     for name, path in written.items():
-        _register(spark, lake, name, path)
+        _register(spark, lake, name, path.result())
+        tables.describe(spark, lake.table(name), None, {MADE_FROM: stale[name][1]})
+    daily_sales.register(spark, lake.table("gold_daily_sales"), sales, DATASETS["gold_daily_sales"][0])
 
 
 def quality_rows(spark: SparkSession, lake: Lakehouse, as_of: dt.date | str | None = None) -> DataFrame:
@@ -239,16 +271,11 @@ def quality_rows(spark: SparkSession, lake: Lakehouse, as_of: dt.date | str | No
     )
 
 
-def append_quality_metrics(spark: SparkSession, lake: Lakehouse, as_of: dt.date | str | None = None) -> DataFrame:
-    refused = tables.append_checked(
-        spark, quality_rows(spark, lake, as_of), lake.table("quality_metrics"), QUALITY_METRICS_REQUIRED
-    )
-    return refused
-
-
-def rule_report(spark: SparkSession, lake: Lakehouse) -> DataFrame:
-    parts = [summed_rule_counts(spark, lake.rules_dir(n)) for n in ("silver_orders", "silver_customers")]
-    return parts[0].unionByName(parts[1])
+def append_quality_metrics(spark: SparkSession, lake: Lakehouse, as_of: dt.date | str | None = None) -> None:
+    """Append the metrics of every silver table that has got rows so far."""
+    if any(_has_rows(spark, lake.rules_dir(name)) for name in ("silver_orders", "silver_customers")):
+        rows = quality_rows(spark, lake, as_of)
+        tables.append_checked(spark, rows, lake.table("quality_metrics"), QUALITY_METRICS_REQUIRED)
 
 
 def row_counts(spark: SparkSession, lake: Lakehouse, label: str = "dataset") -> DataFrame:
