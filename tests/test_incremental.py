@@ -12,8 +12,8 @@ from tillhouse.jobs.incremental import lakehouse as make_lakehouse
 from tillhouse.operators import tables
 from tillhouse.plans import gold
 from tillhouse.sources import rest
-from tillhouse.streaming.ingest import run_to_end
-from tillhouse.streaming.refresh import bronze_streams, refresh
+from tillhouse.streaming.ingest import records, run_to_end, unreadable
+from tillhouse.streaming.refresh import bronze_stream, refresh
 
 
 def order(number, day="2025-01-02", **values):
@@ -51,23 +51,21 @@ def test_every_line_is_a_record_or_in_the_quarantine(spark, tmp_path):
     for _ in range(2):  # the second run finds no new file
         bronze = incremental.ingest_bronze(spark, str(zone), work).collect()
         lines = incremental.unreadable_lines(spark, work).collect()
+        assert (spark.table("bronze_orders").count(), spark.table("unreadable_orders").count()) == (4, 4)
         assert sorted(r["order_id"] for r in bronze) == ["ORD_1", "ORD_2", "ORD_2", "ORD_3"]
         assert sorted(r["corrupt_record"] for r in lines) == sorted(UNREADABLE)
         assert {r["file_path"].rsplit("/", 1)[-1] for r in lines} == {"1.json"}
 
 
 def test_quarantine_and_bronze_agree_after_a_stopped_run(spark, tmp_path):
-    """One stream is stopped before it starts on the files; the other one has finished."""
     lake = make_lakehouse(str(tmp_path / "lake"), str(tmp_path / "orders"), str(tmp_path / "customers"), "stopped")
     for i in range(6):
         land(tmp_path / "orders", f"{i}.json", [order(i), UNREADABLE[0]])
-    records, unreadable = bronze_streams(spark, lake, "orders", max_files_per_trigger=1)
-    records.stop()
-    run_to_end(unreadable)
-    for stream in bronze_streams(spark, lake, "orders"):
-        run_to_end(stream)
-    assert spark.read.parquet(lake.table_dir("bronze_orders")).count() == 6
-    assert spark.read.parquet(lake.quarantine_dir("bronze_orders")).count() == 6
+    bronze_stream(spark, lake, "orders", max_files_per_trigger=1).stop()
+    run_to_end(bronze_stream(spark, lake, "orders"))
+    stored = spark.read.parquet(lake.table_dir("bronze_orders"))
+    assert sorted(r["order_id"] for r in records(stored).collect()) == [f"ORD_{i}" for i in range(6)]
+    assert sorted(r["file_path"][-6:] for r in unreadable(stored).collect()) == [f"{i}.json" for i in range(6)]
 
 
 def same_rows(left, right, columns):

@@ -21,8 +21,10 @@ from tillhouse.streaming.ingest import (
     ingest_records,
     landing_schema,
     read_stored_schema,
-    run_all_to_end,
+    records,
+    register_landed,
     run_to_end,
+    unreadable,
 )
 from tillhouse.streaming.refresh import LANDING_HINTS, Lakehouse
 from tillhouse.streaming.table_feed import audit_rules, feed_table, summed_rule_counts
@@ -39,30 +41,25 @@ def ingest_bronze(
 ) -> DataFrame:
     """Ingest every new landed file of ``entity`` into catalog table ``bronze_<entity>``; return its rows.
 
-    Lines that cannot be read go to table ``unreadable_<entity>``.  State lives below
+    Lines that cannot be read are kept as ``unreadable_<entity>``.  State lives below
     ``work_dir``: a folder per table, ``checkpoints/`` and ``schemas/`` (the inferred
     landing schema, stored on the first run).
     """
     name = f"bronze_{entity}"
-    target, quarantine = f"{work_dir}/{name}", f"{work_dir}/unreadable_{entity}"
-    feed = ENTITY_SCHEMAS[entity]
-    run_all_to_end(
+    target, feed = f"{work_dir}/{name}", ENTITY_SCHEMAS[entity]
+    run_to_end(
         ingest_records(
-            spark, landing_dir, target, quarantine, f"{work_dir}/checkpoints/{name}", f"{work_dir}/schemas/{entity}",
+            spark, landing_dir, target, f"{work_dir}/checkpoints/{name}", f"{work_dir}/schemas/{entity}",
             feeds.record_fields(feed), LANDING_HINTS, feeds.field_names(feed), max_files_per_trigger,
         )
     )
-    tables.register(spark, name, target, f"Landed {entity} as received", {"quality": "bronze"})
-    tables.register(
-        spark, f"unreadable_{entity}", quarantine, f"Lines of landed {entity} files that cannot be read",
-        {"quality": "quarantine"},
-    )
-    return spark.read.parquet(target)
+    register_landed(spark, name, f"unreadable_{entity}", target, f"Landed {entity} as received")
+    return records(spark.read.parquet(target))
 
 
 def unreadable_lines(spark: SparkSession, work_dir: str, entity: str = "orders") -> DataFrame:
     """Lines that :func:`ingest_bronze` could not read: ``file_path, corrupt_record, readable_fields``."""
-    return spark.read.parquet(f"{work_dir}/unreadable_{entity}")
+    return unreadable(spark.read.parquet(f"{work_dir}/bronze_{entity}"))
 
 
 def stored_landing_schema(spark: SparkSession, landing_dir: str, work_dir: str, entity: str = "orders") -> DataFrame:

@@ -13,9 +13,8 @@ field that first appears later adds no column unless it is declared.  ``hints``
 override the type of named columns (for example a landing time that text inference
 would leave as a string).
 
-A line of JSON that cannot be read in that schema is no record: ``file_stream``
-leaves it out, and ``quarantine_unreadable`` stores its text.  Both read the same files
-with the same schema, so every line ends up on exactly one side.
+A line of JSON that cannot be read in that schema is no record: its text is stored
+beside the records and named as a quarantine.
 """
 
 from __future__ import annotations
@@ -29,6 +28,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.operators import tables
+
 # Text form of timestamps in landed and exported JSON: ISO 8601 with microseconds.
 JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -38,6 +39,8 @@ MAX_FILE_AGE = "36500d"
 
 # Column in which Spark's JSON reader puts the text of a line that it cannot read.
 UNREADABLE = "_corrupt_record"
+# Column with the path of the file that such a line stands in.
+UNREADABLE_FILE = "_corrupt_file"
 
 
 def read_stored_schema(spark: SparkSession, schema_dir: str) -> T.StructType | None:
@@ -215,53 +218,57 @@ def run_all_to_end(queries: Sequence[StreamingQuery]) -> None:
         raise errors[0]
 
 
-def quarantine_unreadable(
-    spark: SparkSession,
-    landing_dir: str,
-    schema: T.StructType,
-    target_dir: str,
-    checkpoint_dir: str,
-    max_files_per_trigger: int | None = None,
-) -> StreamingQuery:
-    """Start storing every unreadable line of not-yet-seen JSON files below ``landing_dir``.
-
-    The quarantine holds ``file_path``, ``corrupt_record`` (the line's whole text),
-    ``readable_fields`` (JSON text of the fields that could still be read) and
-    ``_ingested_at``.  ``schema`` must be the one the records are ingested with.
-    """
-    lines = _landed(spark, landing_dir, schema, "json", None, max_files_per_trigger)
-    unreadable = lines.where(F.col(UNREADABLE).isNotNull()).select(
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col(UNREADABLE).alias("corrupt_record"),
-        F.to_json(F.struct(*schema.fieldNames())).alias("readable_fields"),
-        F.current_timestamp().alias("_ingested_at"),
-    )
-    return append_stream(unreadable, target_dir, checkpoint_dir)
-
-
 def ingest_records(
     spark: SparkSession,
     landing_dir: str,
     target_dir: str,
-    quarantine_dir: str,
     checkpoint_dir: str,
     schema_dir: str,
     declared: str,
     hints: dict[str, str] | None = None,
     order: Sequence[str] | None = None,
     max_files_per_trigger: int | None = None,
-) -> list[StreamingQuery]:
-    """Start ingesting new JSON files: records to ``target_dir``, unreadable lines to ``quarantine_dir``.
+) -> StreamingQuery:
+    """Start ingesting every not-yet-seen JSON file of ``landing_dir`` into ``target_dir``.
 
-    The two streams run side by side, each with its own checkpoint and exactly-once sink.
-    A run that is killed leaves each of them at its last finished batch, and the next run
-    brings both to the same files, so the two folders together hold every line once.
+    The query runs with ``availableNow``: it processes what has landed and stops.  Every
+    line is parsed once and stored by one exactly-once sink, so records and unreadable
+    lines of a file appear together or not at all; :func:`records` and :func:`unreadable`
+    (or the views of :func:`register_landed`) tell them apart.
     """
     schema = landing_schema(spark, landing_dir, schema_dir, "json", hints, order, declared=declared)
-    records = file_stream(spark, landing_dir, schema, max_files_per_trigger=max_files_per_trigger)
-    return [
-        append_stream(records, target_dir, checkpoint_dir),
-        quarantine_unreadable(
-            spark, landing_dir, schema, quarantine_dir, f"{checkpoint_dir}_unreadable", max_files_per_trigger
-        ),
-    ]
+    lines = _landed(spark, landing_dir, schema, "json", None, max_files_per_trigger)
+    stored = lines.select(
+        *schema.fieldNames(), F.current_timestamp().alias("_ingested_at"), UNREADABLE,
+        F.when(F.col(UNREADABLE).isNotNull(), F.col("_metadata.file_path")).alias(UNREADABLE_FILE),
+    )
+    return append_stream(stored, target_dir, checkpoint_dir)
+
+
+def records(landed: DataFrame) -> DataFrame:
+    """The readable records of a folder written by :func:`ingest_records`."""
+    return landed.where(F.col(UNREADABLE).isNull()).drop(UNREADABLE, UNREADABLE_FILE)
+
+
+def unreadable(landed: DataFrame) -> DataFrame:
+    """The lines that could not be read: ``file_path``, the whole text, and what could be read of it."""
+    fields = [c for c in landed.columns if c not in (UNREADABLE, UNREADABLE_FILE, "_ingested_at")]
+    return landed.where(F.col(UNREADABLE).isNotNull()).select(
+        F.col(UNREADABLE_FILE).alias("file_path"), F.col(UNREADABLE).alias("corrupt_record"),
+        F.to_json(F.struct(*fields)).alias("readable_fields"), "_ingested_at",
+    )
+
+
+def register_landed(spark: SparkSession, name: str, quarantine: str, landed_dir: str, comment: str) -> None:
+    """Name the records below ``landed_dir`` as ``name`` and the unreadable lines as ``quarantine``."""
+    hidden = f"{UNREADABLE}, {UNREADABLE_FILE}"
+    tables.create_view(
+        spark, name, f"SELECT * EXCEPT ({hidden}) FROM parquet.`{landed_dir}` WHERE {UNREADABLE} IS NULL",
+        comment, {"quality": "bronze"},
+    )
+    tables.create_view(
+        spark, quarantine,
+        f"SELECT {UNREADABLE_FILE} AS file_path, {UNREADABLE} AS corrupt_record, _ingested_at "
+        f"FROM parquet.`{landed_dir}` WHERE {UNREADABLE} IS NOT NULL",
+        f"Unreadable lines of the files behind {name}", {"quality": "quarantine"},
+    )

@@ -21,7 +21,7 @@ micro-batch is not written twice.  Layout below ``root``::
     checkpoints/<stream>/     one checkpoint per stream
     schemas/<landing zone>/   stored inferred landing schema
     rules/<dataset>/          rule counts per micro-batch
-    quarantine/<dataset>/     unreadable lines (bronze) and rows removed by drop rules (silver)
+    quarantine/<dataset>/     rows removed by drop rules
 """
 
 from __future__ import annotations
@@ -39,7 +39,7 @@ from tillhouse.operators import tables
 from tillhouse.plans import gold, silver
 from tillhouse.sources.feeds import CUSTOMER_FEED_SCHEMA, ORDER_FEED_SCHEMA, field_names, record_fields
 from tillhouse.streaming import daily_sales
-from tillhouse.streaming.ingest import ingest_records, run_all_to_end
+from tillhouse.streaming.ingest import ingest_records, records, register_landed, run_all_to_end
 from tillhouse.streaming.table_feed import audit_rules, feed_table, summed_quality
 
 # The landing time is written as ISO text; text inference would keep it a string.
@@ -124,14 +124,14 @@ def prepare(spark: SparkSession, lake: Lakehouse) -> None:
 ZONES = {"orders": ORDER_FEED_SCHEMA, "customers": CUSTOMER_FEED_SCHEMA}
 
 
-def bronze_streams(
+def bronze_stream(
     spark: SparkSession, lake: Lakehouse, zone: str, max_files_per_trigger: int | None = None
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Start ingesting the new files of landing zone ``orders`` or ``customers``."""
     name, feed = f"bronze_{zone}", ZONES[zone]
     landing = lake.orders_landing if zone == "orders" else lake.customers_landing
     return ingest_records(
-        spark, landing, lake.table_dir(name), lake.quarantine_dir(name), lake.checkpoint(name), lake.schema_dir(zone),
+        spark, landing, lake.table_dir(name), lake.checkpoint(name), lake.schema_dir(zone),
         record_fields(feed), LANDING_HINTS, field_names(feed), max_files_per_trigger,
     )
 
@@ -141,13 +141,15 @@ def refresh_bronze(spark: SparkSession, lake: Lakehouse, max_files_per_trigger:
     queries = []
     try:
         for zone in ZONES:
-            queries += bronze_streams(spark, lake, zone, max_files_per_trigger)
+            queries.append(bronze_stream(spark, lake, zone, max_files_per_trigger))
     finally:
         run_all_to_end(queries)
     for zone in ZONES:
         name = f"bronze_{zone}"
         if _has_rows(spark, lake.table_dir(name)):
-            _register(spark, lake, name, lake.table_dir(name))
+            register_landed(
+                spark, lake.table(name), lake.table(f"unreadable_{zone}"), lake.table_dir(name), DATASETS[name][0]
+            )
 
 
 def refresh_silver(
@@ -285,7 +287,10 @@ def row_counts(spark: SparkSession, lake: Lakehouse, label: str = "dataset") ->
         if name.startswith("gold_"):
             return spark.table(lake.table(name))
         folder = lake.table_dir(name)
-        return spark.read.parquet(folder) if _has_rows(spark, folder) else spark.range(0)
+        if not _has_rows(spark, folder):
+            return spark.range(0)
+        stored = spark.read.parquet(folder)
+        return records(stored) if name.startswith("bronze_") else stored
 
     parts = [
         rows(name).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias(label), "row_count")
