@@ -19,7 +19,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions import iso_date, iso_timestamp, lenient_decimal, lenient_int, title_words
-from tillhouse.jobs import catalogue, lakehouse
+from tillhouse.jobs import catalogue, lakehouse, staff
+from tillhouse.jobs.incremental import json_lines_export
 from tillhouse.jobs.incremental import lakehouse as make_lakehouse
 from tillhouse.operators import expectations as ex
 from tillhouse.operators import tables
@@ -28,6 +29,7 @@ from tillhouse.operators.numbering import number_within
 from tillhouse.operators.profiling import describe_columns, drop_missing, null_profile, partition_sizes
 from tillhouse.operators.tables import append_checked, create_empty_table
 from tillhouse.plans.relational import name_self_join
+from tillhouse.sources import feeds
 from tillhouse.sources.rest import product_rows, quarantined_pages
 from tillhouse.streaming.ingest import landing_schema
 from tillhouse.streaming.refresh import refresh
@@ -318,11 +320,34 @@ def test_row_numbers_survive_coalesce_union_and_no_exchange_reuse(spark):
         spark.conf.unset("spark.sql.exchange.reuse")
 
 
-def test_fail_gate_stops_the_run_and_writes_nothing(spark, small_dir):
+def test_fail_gate_leaves_the_published_table_as_it_was(spark, small_dir):
+    passed = lakehouse.expect_fail_gate(spark, small_dir, "order_id IS NOT NULL OR order_id IS NULL", "any")
+    rows = sorted(map(str, passed.collect()))
+    assert len(rows) == lakehouse.silver_orders(spark, small_dir).count()
     with pytest.raises(ex.ExpectationFailed, match="valid_order_date"):
         lakehouse.expect_fail_gate(spark, small_dir)
-    passed = lakehouse.expect_fail_gate(spark, small_dir, "order_id IS NOT NULL OR order_id IS NULL", "any")
-    assert passed.count() == lakehouse.silver_orders(spark, small_dir).count()
+    assert sorted(map(str, spark.table("published_silver_orders").collect())) == rows
+
+
+def test_ordered_results_come_in_order(spark, small_dir):
+    def column(df, name):
+        return [r[name] for r in df.collect()]
+
+    salaries = column(staff.employees_by_salary(spark, small_dir), "salary")
+    assert salaries == sorted(salaries, key=lambda s: -1 if s is None else s, reverse=True)
+    totals = column(staff.department_payroll(spark, small_dir), staff.department_payroll(spark, small_dir).columns[1])
+    assert totals == sorted(totals, reverse=True)
+    dates = column(lakehouse.recent_daily_sales(spark, small_dir), "order_date")
+    known = [d for d in dates if d is not None]
+    assert known == sorted(known, reverse=True) and len(known) > 1
+
+
+def test_json_lines_export_replaces_the_folder_and_keeps_every_value(spark, small_dir, tmp_path):
+    feed = feeds.order_feed(spark, small_dir)
+    for _ in range(2):
+        exported = json_lines_export(spark, small_dir, str(tmp_path / "orders"))
+        assert exported.columns == feed.columns
+        assert sorted(map(str, exported.collect())) == sorted(map(str, feed.collect()))
 
 
 def test_product_fields_of_another_json_type_are_null(spark):

@@ -9,6 +9,7 @@ same work folder processes only the files that landed since.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.operators import tables
 from tillhouse.plans import silver
@@ -23,6 +24,7 @@ from tillhouse.streaming.ingest import (
     read_stored_schema,
     records,
     register_landed,
+    run_all_to_end,
     run_to_end,
     unreadable,
 )
@@ -30,6 +32,16 @@ from tillhouse.streaming.refresh import LANDING_HINTS, Lakehouse
 from tillhouse.streaming.table_feed import audit_rules, feed_table, summed_rule_counts
 
 ENTITY_SCHEMAS = {"orders": feeds.ORDER_FEED_SCHEMA, "customers": feeds.CUSTOMER_FEED_SCHEMA}
+# Per landed entity: how bronze rows become silver rows, and the columns of the result.
+SILVER_FLOWS = {
+    "orders": (silver.silver_orders, silver.SILVER_ORDER_COLUMNS),
+    "customers": (silver.silver_customers, silver.SILVER_CUSTOMER_COLUMNS),
+}
+# Per landed entity: the dataset whose rules are counted, the columns they look at, the rules.
+RULE_FLOWS = {
+    "orders": ("silver_orders", silver.project_orders, silver.ORDER_RULES),
+    "customers": ("silver_customers", silver.project_customers, silver.CUSTOMER_RULES),
+}
 
 
 def ingest_bronze(
@@ -85,17 +97,33 @@ def ingest_with_lineage(
 
 
 def silver_from_bronze(
-    spark: SparkSession, bronze_dir: str, work_dir: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    bronze_dir: str,
+    work_dir: str,
+    max_files_per_trigger: int | None = None,
+    entity: str = "orders",
 ) -> DataFrame:
-    """Append the silver result of every bronze order row not yet processed; return silver."""
-    target = f"{work_dir}/silver_orders"
-    run_to_end(
-        feed_table(
-            spark, bronze_dir, target, f"{work_dir}/checkpoints/silver_orders", silver.silver_orders,
-            max_files_per_trigger,
-        )
+    """Append the silver result of every bronze row not yet processed to table ``silver_<entity>``; return it.
+
+    The rows that pass and fail each rule are counted on the way, warn rules included
+    (see :func:`streamed_rule_counts`).
+    """
+    name = f"silver_{entity}"
+    target, (clean, columns) = f"{work_dir}/{name}", SILVER_FLOWS[entity]
+    run_all_to_end([
+        feed_table(spark, bronze_dir, target, f"{work_dir}/checkpoints/{name}", clean, max_files_per_trigger),
+        _rule_audit(spark, entity, bronze_dir, work_dir),
+    ])
+    tables.register(spark, name, target, f"Typed, normalised and validated {entity}", {"quality": "silver"})
+    return spark.read.parquet(target).select(*columns)
+
+
+def _rule_audit(spark: SparkSession, entity: str, bronze_dir: str, work_dir: str) -> StreamingQuery:
+    dataset, project, rules = RULE_FLOWS[entity]
+    return audit_rules(
+        spark, bronze_dir, dataset, lambda df: project(df, keep=("_raw",)), rules,
+        f"{work_dir}/rules/{dataset}", f"{work_dir}/quarantine/{dataset}", f"{work_dir}/checkpoints/{dataset}_rules",
     )
-    return spark.read.parquet(target).select(*silver.SILVER_ORDER_COLUMNS)
 
 
 def incremental_daily_sales(spark: SparkSession, silver_dir: str, work_dir: str, wave: int | None = None) -> DataFrame:
@@ -119,21 +147,8 @@ def streamed_rule_counts(
     adds the counts of the rows appended since the previous run; the result sums
     every batch of every run.
     """
-    flows = {
-        "orders": ("silver_orders", silver.project_orders, silver.ORDER_RULES),
-        "customers": ("silver_customers", silver.project_customers, silver.CUSTOMER_RULES),
-    }
-    parts = []
-    for entity, bronze_dir in bronze_dirs.items():
-        dataset, project, rules = flows[entity]
-        run_to_end(
-            audit_rules(
-                spark, bronze_dir, dataset, lambda df, p=project: p(df, keep=("_raw",)), rules,
-                f"{work_dir}/rules/{dataset}", f"{work_dir}/quarantine/{dataset}",
-                f"{work_dir}/checkpoints/{dataset}_rules",
-            )
-        )
-        parts.append(summed_rule_counts(spark, f"{work_dir}/rules/{dataset}"))
+    run_all_to_end([_rule_audit(spark, entity, folder, work_dir) for entity, folder in bronze_dirs.items()])
+    parts = [summed_rule_counts(spark, f"{work_dir}/rules/{RULE_FLOWS[entity][0]}") for entity in bronze_dirs]
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)

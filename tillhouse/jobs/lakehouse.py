@@ -35,7 +35,8 @@ REPORT_AS_OF = "2026-01-01"
 RESTATEMENT_CUT = "2025-07-01 00:00:00"
 # Delay after the order time beyond which a landed order counts as late.
 LATE_AFTER_HOURS = 24.0
-# Fail rule of the publishing gate: every silver order must have a valid date.
+# Table that the publishing gate guards, and its fail rule: every order must have a valid date.
+PUBLISHED_ORDERS = "published_silver_orders"
 DEFAULT_GATE_RULE = Expectation("valid_order_date", "order_date IS NOT NULL", "fail")
 
 
@@ -139,14 +140,11 @@ def expect_fail_gate(
     """Publish the silver orders table if every row passes a fail rule.
 
     Otherwise :class:`ExpectationFailed` names the rule and the number of failing rows,
-    and nothing is written.
+    nothing is written, and table ``published_silver_orders`` keeps what it held.
     """
-    run_dir = new_run_dir(spark, "silver-gate")
-    schema = f"gate_{run_dir.rsplit('-', 1)[-1]}"
-    tables.ensure_schema(spark, schema)
-    rule = Expectation(rule_name, predicate, "fail")
     return publish_silver_orders(
-        spark, bronze_order_rows(spark, data_dir), f"{schema}.silver_orders", f"{run_dir}/silver_orders", (rule,)
+        spark, bronze_order_rows(spark, data_dir), PUBLISHED_ORDERS, new_run_dir(spark, PUBLISHED_ORDERS),
+        (Expectation(rule_name, predicate, "fail"),),
     )
 
 
