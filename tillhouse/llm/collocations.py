@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.shared import stored, text_slices
+from tillhouse.llm.shared import SLICE_BYTES, stored, text_slices
 
 MIN_COUNT = 30
 MAX_WORDS = 4
@@ -43,7 +43,6 @@ ENDS = b".,;:!?\n\x0b\x0c\r"
 CLEAN = bytes.maketrans(
     b"ABCDEFGHIJKLMNOPQRSTUVWXYZ" + ENDS, b"abcdefghijklmnopqrstuvwxyz" + BREAK * len(ENDS)
 )
-SLICE_BYTES = 16 << 20
 # Rows a task hands over at once: a slice can hold millions of different phrases.
 BATCH_ROWS = 1 << 16
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -69,7 +68,7 @@ def numbered_words(docs: DataFrame, text_col: str, lang_col: str, shards: int) -
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         turn = TaskContext.get().partitionId()
-        for batch in text_slices(batches, budget=SLICE_BYTES):
+        for batch in text_slices(batches):
             for lang in pc.unique(batch.column("lang")).to_pylist():
                 texts = batch.filter(pc.equal(batch.column("lang"), lang)).column("text")
                 for part in _parts(texts.to_pylist()):
