@@ -11,9 +11,10 @@ from tillhouse.jobs import incremental
 from tillhouse.jobs.incremental import lakehouse as make_lakehouse
 from tillhouse.operators import tables
 from tillhouse.plans import gold
-from tillhouse.sources import rest
+from tillhouse.sources import files, rest
+from tillhouse.streaming.erasure import erase_customers, superseded_folders
 from tillhouse.streaming.ingest import records, run_to_end, unreadable
-from tillhouse.streaming.refresh import bronze_stream, refresh
+from tillhouse.streaming.refresh import DATASETS, bronze_stream, in_use, refresh
 
 
 def order(number, day="2025-01-02", **values):
@@ -120,6 +121,64 @@ def test_refresh_of_empty_zones_and_with_nothing_new(spark, tmp_path):
     assert tables.table_property(spark, lake.table("gold_daily_sales"), "quality") == "gold"
 
 
+# Lines that cannot be read, made up for the test, and whose they are.
+BROKEN_LINES = [
+    ("CUST_1", '{"customer_id": "CUST_1", "order'),
+    ("CUST_2", '{"customer_id":"CUST_2","quantity":"many"}'),
+    (None, '{"order'),
+]
+
+
+def contents(spark, lake):
+    """The rows of every named table and quarantine, without clock columns and bookkeeping."""
+    names = [*DATASETS, "unreadable_orders", "unreadable_customers"]
+    found = {name: spark.table(lake.table(name)) for name in names}
+    found["dropped"] = spark.read.parquet(in_use(spark, lake).quarantine_dir("silver_orders"))
+    clocks = ("_ingested_at", "_processed_at", "_refreshed_at", "file_path", "batch")
+    return {name: sorted(map(str, df.drop(*clocks).collect())) for name, df in found.items()}
+
+
+def test_erased_customers_leave_every_layer_and_stay_out(spark, tmp_path):
+    def customer(number):
+        return {"customer_id": f"CUST_{number}", "email": "a@b", "is_active": True}
+
+    def lake_over(name, keep):
+        zones = tmp_path / f"{name}-orders", tmp_path / f"{name}-customers"
+        orders = [order(i, order_date=None if i % 3 else "2025-01-02") for i in range(12)] + [order(20, customer_id=None)]
+        lines = [(o["customer_id"], o) for o in orders] + BROKEN_LINES
+        land(zones[0], "1.json", [line for customer_id, line in lines if keep(customer_id)])
+        land(zones[1], "1.json", [customer(i) for i in range(5) if keep(f"CUST_{i}")])
+        return make_lakehouse(str(tmp_path / name), *map(str, zones), name)
+
+    lake = lake_over("erased", lambda customer_id: True)
+    requests = spark.createDataFrame([("CUST_1",), ("CUST_1",), ("cust_3",), (None,)], "customer_id string")
+    counts = {r["dataset"]: tuple(r)[1:] for r in erase_customers(spark, lake, requests, "2025-02-01").collect()}
+    assert counts["bronze_orders"] == (13, 10) and counts["gold_customer_360"] == (5, 4)
+
+    expected = lake_over("never_landed", lambda customer_id: customer_id != "CUST_1")
+    refresh(spark, expected, "2025-02-01")
+    left = contents(spark, lake)
+    assert left == contents(spark, expected)
+    assert len(left["unreadable_orders"]) == 2
+
+    root = in_use(spark, lake).root
+    again = erase_customers(spark, lake, requests, "2025-02-01").collect()
+    assert all(r["rows_before"] == r["rows_after"] for r in again)
+    assert contents(spark, lake) == left and in_use(spark, lake).root == root
+
+    land(tmp_path / "erased-orders", "2.json", [order(31), order(32)])  # one of each customer
+    refresh(spark, lake, "2025-02-01")
+    assert spark.table(lake.table("bronze_orders")).where("customer_id = 'CUST_1'").isEmpty()
+    assert spark.table(lake.table("bronze_orders")).count() == 11
+
+    second = spark.createDataFrame([("CUST_2",)], "customer_id string")
+    erase_customers(spark, lake, second, "2025-02-01")
+    assert not any("CUST_1" in row or "CUST_2" in row for rows in contents(spark, lake).values() for row in rows)
+    old = superseded_folders(spark, lake)
+    used = [spark.table(lake.table(name)).inputFiles() for name in DATASETS]
+    assert len(old) == 18 and not any(folder.split(":")[-1] + "/" in file for folder in old for files in used for file in files)
+
+
 def test_fetch_reports_failed_pages_and_retries(spark, tmp_path):
     tries = tmp_path / "tries"
     tries.mkdir()
@@ -146,3 +205,20 @@ def test_fetch_reports_failed_pages_and_retries(spark, tmp_path):
 def test_catalogue_addresses(spark):
     urls = [r[0] for r in rest.page_urls(spark, "http://shop.example/products", 30, 2).orderBy(F.length("url")).collect()]
     assert urls == ["http://shop.example/products?limit=30&skip=0", "http://shop.example/products?limit=30&skip=30"]
+
+
+def test_tasks_share_a_csv_file_without_line_breaks_in_values(spark, tmp_path):
+    plain = spark.range(20000).selectExpr("id", "concat('say \"', id, '\", twice') AS note")
+    broken = plain.selectExpr("id", "if(id = 7, 'two\nlines', note) AS note")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100000")
+    try:
+        for name, rows, shared in (("plain", plain, True), ("broken", broken, False)):
+            path = str(tmp_path / name)
+            files.write_csv(rows, path, files=1)
+            back = files.read_csv(spark, path)
+            assert files.values_span_lines(spark, path) != shared
+            assert (back.rdd.getNumPartitions() > 1) == shared
+            assert back.exceptAll(rows.selectExpr("cast(id AS int)", "note")).isEmpty() and back.count() == 20000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)

@@ -8,6 +8,7 @@ folder back with the same schema gives the same rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillhouse.streaming.ingest import JSON_TIMESTAMP_FORMAT
@@ -69,20 +70,31 @@ def write_csv(df: DataFrame, path: str, files: int | None = None) -> None:
     out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
+def values_span_lines(spark: SparkSession, path: str) -> bool:
+    """Whether a quoted value of a CSV file may go on in the next line, by one pass of many tasks.
+
+    If every line holds an even number of quotes, each of them ends outside quotes.
+    """
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
     schema: str | T.StructType | None = None,
     infer: bool = True,
-    multi_line: bool = True,
+    multi_line: bool | None = None,
 ) -> DataFrame:
     """Read CSV with a header, either with a declared schema or inferring types.
 
     Inference costs an extra pass over the files; declare the schema for large or
     recurring loads.  Whole-number columns are inferred as int when every value
-    fits, else bigint.  With ``multi_line`` a file is read by one task; turn it off for
-    large files whose values hold no line breaks, so that many tasks share a file.
+    fits, else bigint.  With ``multi_line``, values may hold line breaks and a file is read by
+    one task; without it, many tasks share a file.  By default :func:`values_span_lines` decides.
     """
+    if multi_line is None:
+        multi_line = values_span_lines(spark, path)
     reader = spark.read.options(**CSV_OPTIONS).option("multiLine", multi_line)
     if schema is not None:
         reader = reader.schema(schema)

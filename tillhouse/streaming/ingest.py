@@ -228,6 +228,7 @@ def ingest_records(
     hints: dict[str, str] | None = None,
     order: Sequence[str] | None = None,
     max_files_per_trigger: int | None = None,
+    left_out: DataFrame | None = None,
 ) -> StreamingQuery:
     """Start ingesting every not-yet-seen JSON file of ``landing_dir`` into ``target_dir``.
 
@@ -235,6 +236,9 @@ def ingest_records(
     line is parsed once and stored by one exactly-once sink, so records and unreadable
     lines of a file appear together or not at all; :func:`records` and :func:`unreadable`
     (or the views of :func:`register_landed`) tell them apart.
+
+    ``left_out`` has one column, named like a text field of the records: lines with one of its
+    values in that field are not stored, unreadable ones included.
     """
     schema = landing_schema(spark, landing_dir, schema_dir, "json", hints, order, declared=declared)
     lines = _landed(spark, landing_dir, schema, "json", None, max_files_per_trigger)
@@ -242,9 +246,20 @@ def ingest_records(
         *schema.fieldNames(), F.current_timestamp().alias("_ingested_at"), UNREADABLE,
         F.when(F.col(UNREADABLE).isNotNull(), F.col("_metadata.file_path")).alias(UNREADABLE_FILE),
     )
+    if left_out is not None:
+        stored = _without(stored, left_out)
     return append_stream(stored, target_dir, checkpoint_dir)
 
 
+def _without(lines: DataFrame, left_out: DataFrame) -> DataFrame:
+    """``lines`` whose field is not in ``left_out``; in unreadable lines the field is found by its name."""
+    field = left_out.columns[0]
+    in_text = F.regexp_extract(UNREADABLE, rf'"{field}"\s*:\s*"([^"]*)', 1)
+    value = F.coalesce(F.col(field), F.when(in_text != "", in_text))
+    unwanted = left_out.select(F.col(field).alias("_left_out"))
+    return lines.withColumn("_value", value).join(unwanted, F.col("_value") == F.col("_left_out"), "left_anti").drop("_value")
+
+
 def records(landed: DataFrame) -> DataFrame:
     """The readable records of a folder written by :func:`ingest_records`."""
     return landed.where(F.col(UNREADABLE).isNull()).drop(UNREADABLE, UNREADABLE_FILE)

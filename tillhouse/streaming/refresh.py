@@ -22,13 +22,16 @@ micro-batch is not written twice.  Layout below ``root``::
     schemas/<landing zone>/   stored inferred landing schema
     rules/<dataset>/          rule counts per micro-batch
     quarantine/<dataset>/     rows removed by drop rules
+    forgotten_customers/      ids whose records are not ingested (see ``erasure``)
+
+Erasing customers moves the lakehouse to a new root; :func:`in_use` finds it.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -58,6 +61,8 @@ DATASETS = {
 
 # Table property that tells which silver rows (and date) a gold table was made from.
 MADE_FROM = "made_from"
+# Catalog table of erased customers; it lies below the root in use.
+FORGOTTEN = "forgotten_customers"
 
 AUDIT_LOG_DDL = (
     "audit_id STRING NOT NULL, event_type STRING NOT NULL, event_timestamp TIMESTAMP NOT NULL, "
@@ -96,10 +101,20 @@ class Lakehouse:
     def quarantine_dir(self, dataset: str) -> str:
         return f"{self.root}/quarantine/{dataset}"
 
+    def forgotten_dir(self) -> str:
+        return f"{self.root}/{FORGOTTEN}"
+
     def table(self, name: str) -> str:
         return f"{self.schema}.{name}"
 
 
+def in_use(spark: SparkSession, lake: Lakehouse) -> Lakehouse:
+    """``lake`` with the root that its tables lie below since the last erasure."""
+    if not spark.catalog.tableExists(lake.table(FORGOTTEN)):
+        return lake
+    return replace(lake, root=tables.table_location(spark, lake.table(FORGOTTEN)).rsplit("/", 1)[0])
+
+
 def _has_rows(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).schema
@@ -130,9 +145,12 @@ def bronze_stream(
     """Start ingesting the new files of landing zone ``orders`` or ``customers``."""
     name, feed = f"bronze_{zone}", ZONES[zone]
     landing = lake.orders_landing if zone == "orders" else lake.customers_landing
+    forgotten = None
+    if _has_rows(spark, lake.forgotten_dir()):
+        forgotten = spark.read.parquet(lake.forgotten_dir()).select("customer_id")
     return ingest_records(
         spark, landing, lake.table_dir(name), lake.checkpoint(name), lake.schema_dir(zone),
-        record_fields(feed), LANDING_HINTS, field_names(feed), max_files_per_trigger,
+        record_fields(feed), LANDING_HINTS, field_names(feed), max_files_per_trigger, forgotten,
     )
 
 
@@ -219,7 +237,7 @@ def refresh_gold(spark: SparkSession, lake: Lakehouse, as_of: dt.date | str | No
 
     Daily sales are updated for the order dates that got new orders.  The other two tables
     are replaced, unless they were made from the same silver rows for the same ``as_of``
-    date: silver only grows, so equal row counts mean equal rows.
+    date: silver only grows below one root, so equal row counts mean equal rows.
     """
     orders, customers = read_silver(spark, lake)
     sales = lake.table_dir("gold_daily_sales")
@@ -231,10 +249,10 @@ def refresh_gold(spark: SparkSession, lake: Lakehouse, as_of: dt.date | str | No
             daily_sales.ensure(spark, orders, sales)
 
     today = spark.range(1).select(gold.as_of_date(as_of).cast("string")).first()[0]
-    order_rows = orders.count()
+    made_from = f"{lake.root}, {orders.count()}"
     outputs = {
-        "gold_customer_360": (gold.customer_360(orders, customers, as_of), f"{order_rows}, {customers.count()}, {today}"),
-        "gold_product_performance": (gold.product_performance(orders), f"{order_rows}"),
+        "gold_customer_360": (gold.customer_360(orders, customers, as_of), f"{made_from}, {customers.count()}, {today}"),
+        "gold_product_performance": (gold.product_performance(orders), made_from),
     }
     stale = {
         name: output for name, output in outputs.items()
@@ -311,6 +329,7 @@ def refresh(
 ) -> DataFrame:
     """Run one triggered refresh and return ``dataset, row_count`` of the stored tables."""
     prepare(spark, lake)
+    lake = in_use(spark, lake)
     refresh_bronze(spark, lake)
     refresh_silver(spark, lake, order_rules, customer_rules)
     enriched_view(spark, lake)
