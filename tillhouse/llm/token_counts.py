@@ -2,32 +2,68 @@
 
 A byte-level tokenizer splits a text into pre-tokens and never merges across them, so a
 document's count is the sum over its distinct pre-tokens of frequency times pieces.
-Pieces are counted once per distinct pre-token of a task.  Nothing is shuffled: the
-pre-tokens of the documents take more bytes than their texts.
+
+The frequencies are stored by chunks of documents, each with its own list of pre-tokens.  The
+lists of all chunks meet in one table of distinct pre-tokens, where the pieces of each are
+counted once; a join takes the counts back to the chunks.  Texts are not shuffled, and a
+pre-token that stands in every document has one row a chunk.
 """
 
 from __future__ import annotations
 
+from array import array
 from collections import Counter
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
-from tillhouse.llm.shared import text_slices
+from tillhouse.llm.shared import stored, text_slices
 from tillhouse.llm.word_pieces import WordPieces, shared_word_pieces
 
 # How byte-level BPE vocabularies split text before merging bytes.
 PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
-def count_tokens(text: str, pieces: WordPieces) -> int:
-    """Number of tokens of ``text``: per-document frequencies joined to counts per pre-token."""
-    words = pieces.words(text)
-    if words is None:
-        return len(pieces.whole(text)) // 4
-    return sum(n * len(pieces[word]) for word, n in Counter(words).items()) // 4
+# Bytes of text whose pre-tokens share one list.
+CHUNK_BYTES = 32 << 20
+
+
+class Chunk:
+    """Pre-token frequencies of some documents, as places in one list of pre-tokens."""
+
+    def __init__(self) -> None:
+        self.size = 0
+        self.ids, self.n_bytes = [], []
+        self.vocabulary: dict[str, int] = {}
+        # How many different pre-tokens each document has; tokens of texts that have to be encoded whole.
+        self.distinct, self.whole = array("q"), array("q")
+        self.places, self.times = array("I"), array("I")
+
+    def add(self, text: str, pieces: WordPieces) -> None:
+        words = pieces.words(text)
+        self.whole.append(len(pieces.whole(text)) // 4 if words is None else 0)
+        found = Counter(words or ())
+        known = self.vocabulary
+        self.places.extend([known.setdefault(word, len(known)) for word in found])
+        self.times.extend(found.values())
+        self.distinct.append(len(found))
+
+    def row(self, number: int, id_type: pa.DataType) -> pa.RecordBatch:
+        return pa.record_batch({
+            "chunk": pa.array([number], pa.int64()),
+            "ids": pa.array([self.ids], pa.list_(id_type)),
+            "n_bytes": pa.array([self.n_bytes], pa.list_(pa.int64())),
+            "whole": pa.array([self.whole], pa.list_(pa.int64())),
+            "distinct": pa.array([self.distinct], pa.list_(pa.int64())),
+            "places": pa.array([pa.compress(self.places.tobytes(), "zstd", asbytes=True)], pa.binary()),
+            "times": pa.array([pa.compress(self.times.tobytes(), "zstd", asbytes=True)], pa.binary()),
+            "vocabulary": pa.array([list(self.vocabulary)], pa.list_(pa.string())),
+        })
 
 
 def token_counts(
@@ -40,15 +76,57 @@ def token_counts(
     A NULL text counts as empty: no bytes, no tokens.
     """
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    rows = docs.select(F.col(id_col).alias("id"), F.octet_length(text).cast("long").alias("n_bytes"), text.alias("text"))
+    kind, id_type = rows.schema["id"].dataType.simpleString(), to_arrow_type(rows.schema["id"].dataType)
+
+    def frequencies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = shared_word_pieces(tokenizer_file, PRE_TOKEN)
+        number, chunk = TaskContext.get().partitionId() << 32, Chunk()
         for batch in text_slices(batches):
-            counts = [count_tokens(t, pieces) for t in batch.column("text").to_pylist()]
-            yield pa.record_batch([batch.column("id"), batch.column("n_bytes"), pa.array(counts, pa.int64())],
-                                  names=["id", "n_bytes", "n_tokens"])
+            sizes = batch.column("n_bytes").to_pylist()
+            chunk.ids += batch.column("id").to_pylist()
+            chunk.n_bytes += sizes
+            for text in batch.column("text"):
+                chunk.add(text.as_py(), pieces)
+            chunk.size += sum(sizes)
+            if chunk.size >= CHUNK_BYTES:
+                yield chunk.row(number, id_type)
+                number, chunk = number + 1, Chunk()
+        if chunk.ids:
+            yield chunk.row(number, id_type)
 
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    rows = docs.select(F.col(id_col).alias("id"), F.octet_length(text).cast("long").alias("n_bytes"), text.alias("text"))
-    kind = rows.schema["id"].dataType.simpleString()
-    counted = rows.mapInArrow(run, f"id {kind}, n_bytes long, n_tokens long")
-    return counted.withColumn("over_limit", F.col("n_tokens") > limit).withColumnRenamed("id", id_col)
+    def count_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = shared_word_pieces(tokenizer_file, PRE_TOKEN)
+        for batch in batches:
+            counts = [len(pieces.tokens(word)) for word in batch.column("word").to_pylist()]
+            yield pa.record_batch([batch.column("word"), pa.array(counts, pa.int32())], names=["word", "pieces"])
+
+    def total(chunk: pa.Table, counted: pa.Table) -> pa.Table:
+        [row] = chunk.select(["ids", "n_bytes", "whole", "distinct", "places", "times"]).to_pylist()
+        pieces = np.zeros(counted.num_rows, np.int64)
+        pieces[counted.column("place").to_numpy()] = counted.column("pieces").to_numpy()
+        ends = np.cumsum([0, *row["distinct"]])
+        places, times = (
+            np.frombuffer(pa.decompress(row[name], int(ends[-1]) * 4, "zstd"), "<u4") for name in ("places", "times")
+        )
+        sums = np.concatenate([[0], np.cumsum(pieces[places] * times)])
+        n_tokens = sums[ends[1:]] - sums[ends[:-1]] + np.array(row["whole"])
+        columns = [pa.array(row["ids"], id_type), pa.array(row["n_bytes"], pa.int64()), pa.array(n_tokens, pa.int64())]
+        return pa.table(columns, names=["id", "n_bytes", "n_tokens"])
+
+    chunks = stored(rows.mapInArrow(
+        frequencies,
+        f"chunk long, ids array<{kind}>, n_bytes array<long>, whole array<long>, distinct array<long>, "
+        "places binary, times binary, vocabulary array<string>",
+    ), "pre-token-frequencies")
+    words = chunks.select("chunk", F.posexplode("vocabulary").alias("place", "word"))
+    pieces = words.select("word").distinct().mapInArrow(count_pieces, "word string, pieces int")
+    counted = words.join(pieces, "word").select(F.col("chunk").alias("of_chunk"), "place", "pieces")
+    return (
+        chunks.drop("vocabulary").groupBy("chunk")
+        .cogroup(counted.groupBy("of_chunk"))
+        .applyInArrow(total, f"id {kind}, n_bytes long, n_tokens long")
+        .withColumn("over_limit", F.col("n_tokens") > limit)
+        .withColumnRenamed("id", id_col)
+    )

@@ -36,10 +36,14 @@ class WordPieces(dict):
     def __missing__(self, word: str) -> bytes:
         if len(self) >= MEMORY:
             self.clear()
-        [(letters, _)] = self.as_bytes(word)
-        self[word] = ids = array("I", [t.id for t in self.model.tokenize(letters)]).tobytes()
+        self[word] = ids = array("I", [t.id for t in self.tokens(word)]).tobytes()
         return ids
 
+    def tokens(self, word: str) -> list:
+        """The tokens of one word, not remembered."""
+        [(letters, _)] = self.as_bytes(word)
+        return self.model.tokenize(letters)
+
     def words(self, text: str) -> list[str] | None:
         """The words of a text, or None if it has to be encoded whole."""
         if any(token in text for token in self.added):
