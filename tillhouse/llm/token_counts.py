@@ -4,8 +4,8 @@ A byte-level tokenizer splits a text into pre-tokens and never merges across the
 document's count is the sum over its distinct pre-tokens of frequency times pieces.
 
 The frequencies are stored by chunks of documents, each with its own list of pre-tokens.  The
-lists of all chunks meet in one table of distinct pre-tokens, where the pieces of each are
-counted once; a join takes the counts back to the chunks.  Texts are not shuffled, and a
+lists of all chunks are sorted together, so that the pieces of each distinct pre-token are
+counted once, and a join takes the counts back to the chunks.  Texts are not shuffled, and a
 pre-token that stands in every document has one row a chunk.
 """
 
@@ -33,6 +33,16 @@ PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 CHUNK_BYTES = 32 << 20
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """32-bit numbers, compressed; small ones take little space as their high bytes lie together."""
+    return pa.compress(numbers.astype("<u4").view("u1").reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, n: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, 4 * n, "zstd"), "u1").reshape(4, n)
+    return np.ascontiguousarray(planes.T).view("<u4").ravel()
+
+
 class Chunk:
     """Pre-token frequencies of some documents, as places in one list of pre-tokens."""
 
@@ -53,6 +63,13 @@ class Chunk:
         self.times.extend(found.values())
         self.distinct.append(len(found))
 
+    def frequencies(self) -> bytes:
+        """The places of each document's pre-tokens in rising order, as steps, then their frequencies."""
+        places, times = np.frombuffer(self.places, "u4"), np.frombuffer(self.times, "u4")
+        document = np.repeat(np.arange(len(self.distinct), dtype=np.uint64), np.array(self.distinct))
+        order = np.argsort((document << np.uint64(32)) | places)
+        return _packed(np.concatenate([np.diff(places[order], prepend=np.uint32(0)), times[order]]))
+
     def row(self, number: int, id_type: pa.DataType) -> pa.RecordBatch:
         return pa.record_batch({
             "chunk": pa.array([number], pa.int64()),
@@ -60,8 +77,7 @@ class Chunk:
             "n_bytes": pa.array([self.n_bytes], pa.list_(pa.int64())),
             "whole": pa.array([self.whole], pa.list_(pa.int64())),
             "distinct": pa.array([self.distinct], pa.list_(pa.int64())),
-            "places": pa.array([pa.compress(self.places.tobytes(), "zstd", asbytes=True)], pa.binary()),
-            "times": pa.array([pa.compress(self.times.tobytes(), "zstd", asbytes=True)], pa.binary()),
+            "frequencies": pa.array([self.frequencies()], pa.binary()),
             "vocabulary": pa.array([list(self.vocabulary)], pa.list_(pa.string())),
         })
 
@@ -99,17 +115,18 @@ def token_counts(
     def count_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = shared_word_pieces(tokenizer_file, PRE_TOKEN)
         for batch in batches:
-            counts = [len(pieces.tokens(word)) for word in batch.column("word").to_pylist()]
-            yield pa.record_batch([batch.column("word"), pa.array(counts, pa.int32())], names=["word", "pieces"])
+            words = batch.column("word").dictionary_encode()
+            counts = pa.array([len(pieces.tokens(word)) for word in words.dictionary.to_pylist()], pa.int32())
+            columns = [batch.column("of_chunk"), batch.column("place"), counts.take(words.indices)]
+            yield pa.record_batch(columns, names=["of_chunk", "place", "pieces"])
 
     def total(chunk: pa.Table, counted: pa.Table) -> pa.Table:
-        [row] = chunk.select(["ids", "n_bytes", "whole", "distinct", "places", "times"]).to_pylist()
+        [row] = chunk.to_pylist()
         pieces = np.zeros(counted.num_rows, np.int64)
         pieces[counted.column("place").to_numpy()] = counted.column("pieces").to_numpy()
         ends = np.cumsum([0, *row["distinct"]])
-        places, times = (
-            np.frombuffer(pa.decompress(row[name], int(ends[-1]) * 4, "zstd"), "<u4") for name in ("places", "times")
-        )
+        steps, times = np.split(_unpacked(row["frequencies"], 2 * int(ends[-1])), 2)
+        places = np.cumsum(steps, dtype=np.uint32)
         sums = np.concatenate([[0], np.cumsum(pieces[places] * times)])
         n_tokens = sums[ends[1:]] - sums[ends[:-1]] + np.array(row["whole"])
         columns = [pa.array(row["ids"], id_type), pa.array(row["n_bytes"], pa.int64()), pa.array(n_tokens, pa.int64())]
@@ -118,11 +135,13 @@ def token_counts(
     chunks = stored(rows.mapInArrow(
         frequencies,
         f"chunk long, ids array<{kind}>, n_bytes array<long>, whole array<long>, distinct array<long>, "
-        "places binary, times binary, vocabulary array<string>",
+        "frequencies binary, vocabulary array<string>",
     ), "pre-token-frequencies")
-    words = chunks.select("chunk", F.posexplode("vocabulary").alias("place", "word"))
-    pieces = words.select("word").distinct().mapInArrow(count_pieces, "word string, pieces int")
-    counted = words.join(pieces, "word").select(F.col("chunk").alias("of_chunk"), "place", "pieces")
+    words = chunks.select(F.col("chunk").alias("of_chunk"), F.posexplode("vocabulary").alias("place", "word"))
+    # Sorted, all rows of a pre-token reach the counting function together.
+    counted = words.repartition("word").sortWithinPartitions("word").mapInArrow(
+        count_pieces, "of_chunk long, place int, pieces int"
+    )
     return (
         chunks.drop("vocabulary").groupBy("chunk")
         .cogroup(counted.groupBy("of_chunk"))
