@@ -5,9 +5,9 @@ from __future__ import annotations
 import pytest
 
 from compare import duck, first_difference, spark_rows, sql_rows
-from tillhouse.jobs import catalogue, customers, lakehouse, products, reference_sql, staff
+from tillhouse.jobs import catalogue, customers, lakehouse, orders, products, reference_sql, staff
 
-JOB_MODULES = (lakehouse, customers, catalogue, staff, products)
+JOB_MODULES = (lakehouse, customers, orders, catalogue, staff, products)
 
 # Jobs whose SQL file states something other than the job's own rows.
 NOT_JOB_RESULTS = {

@@ -15,7 +15,7 @@ from tillhouse.operators import tables
 from tillhouse.plans import silver
 from tillhouse.session import new_run_dir
 from tillhouse.sources import feeds, files
-from tillhouse.streaming import daily_sales
+from tillhouse.streaming import daily_sales, order_state
 from tillhouse.streaming.ingest import (
     append_stream,
     file_stream,
@@ -138,6 +138,16 @@ def incremental_daily_sales(spark: SparkSession, silver_dir: str, work_dir: str,
     return daily_sales.read(spark, sales)
 
 
+def current_orders(spark: SparkSession, bronze_dir: str, work_dir: str) -> DataFrame:
+    """Bring the stored state of every order up to date with the records appended to ``bronze_dir``; return it.
+
+    One row per order id: the record that landed last among those that silver keeps.
+    """
+    state = f"{work_dir}/order_state"
+    order_state.update(spark, bronze_dir, state, f"{work_dir}/checkpoints/order_state")
+    return order_state.read(spark, state)
+
+
 def streamed_rule_counts(
     spark: SparkSession, bronze_dirs: dict[str, str], work_dir: str
 ) -> DataFrame:

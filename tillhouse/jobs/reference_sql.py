@@ -30,6 +30,7 @@ SHARED = (
     "customer_records",
     "customer_scd2_history",
     "api_products",
+    "order_latest_state",
 )
 
 # Columns whose values come from the clock and cannot be compared.

@@ -60,8 +60,8 @@ def work_root(spark: SparkSession) -> str:
     """Shared folder for tables, checkpoints and schemas written by jobs.
 
     On a cluster this is the folder named by ``spark.checkpoint.dir`` (it must be on
-    storage every executor can reach).  Only when the session names none, as in a
-    local test run, a private temporary folder is created and registered.
+    storage every executor can reach).  Only when a local session names none, a private
+    temporary folder is created and registered.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -69,6 +69,8 @@ def work_root(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
     local = tempfile.mkdtemp(prefix="tillhouse-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext.getCheckpointDir().rstrip("/")
