@@ -46,6 +46,18 @@ CLEAN = bytes.maketrans(
 # Rows a task hands over at once: a slice can hold millions of different phrases.
 BATCH_ROWS = 1 << 16
 MIX = np.uint64(0x9E3779B97F4A7C15)
+# Codec of stored intermediates: they are written once and read in few scans.
+CODEC = "zstd"
+
+
+def by_byte(numbers: np.ndarray) -> bytes:
+    """32-bit numbers with all their lowest bytes first, then the next ones: small numbers pack well so."""
+    return numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def from_bytes(packed: pa.Buffer) -> np.ndarray:
+    """The numbers that :func:`by_byte` packed."""
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(4, -1).T).view("<i4").ravel()
 
 
 def _parts(texts: Iterable[bytes | None]) -> Iterator[bytes]:
@@ -62,8 +74,8 @@ def _parts(texts: Iterable[bytes | None]) -> Iterator[bytes]:
 def numbered_words(docs: DataFrame, text_col: str, lang_col: str, shards: int) -> DataFrame:
     """``shard, lang, vocabulary, words, n``: slices of the corpus with words as numbers.
 
-    ``words`` holds 32-bit positions in ``vocabulary``, 0 between two pieces; ``n`` counts the
-    words.  A NULL language is ``und``; a NULL text is empty.
+    ``words`` holds positions in ``vocabulary`` packed by :func:`by_byte`, 0 between two pieces;
+    ``n`` counts the words.  A NULL language is ``und``; a NULL text is empty.
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,12 +86,12 @@ def numbered_words(docs: DataFrame, text_col: str, lang_col: str, shards: int) -
                 for part in _parts(texts.to_pylist()):
                     found = pa.array([BREAK, *part.replace(BREAK, b" " + BREAK + b" ").split()], pa.binary())
                     coded = found.dictionary_encode()
-                    words = coded.indices.to_numpy().astype("<i4")
+                    words = coded.indices.to_numpy()
                     yield pa.record_batch({
                         "shard": pa.array([turn % shards], pa.int32()),
                         "lang": pa.array([lang], pa.string()),
                         "vocabulary": pa.array([coded.dictionary.to_pylist()], pa.list_(pa.binary())),
-                        "words": pa.array([words.tobytes()], pa.binary()),
+                        "words": pa.array([by_byte(words)], pa.binary()),
                         "n": pa.array([np.count_nonzero(words)], pa.int64()),
                     })
                     turn += 1
@@ -170,7 +182,7 @@ def frequent_phrases(
         def run(batches: Iterable[pa.RecordBatch], since=since, scan=scan) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for i in range(batch.num_rows):
-                    words = np.frombuffer(batch.column("words")[i].as_buffer(), "<i4")
+                    words = from_bytes(batch.column("words")[i].as_buffer())
                     yield from _count_active(
                         batch.column("lang")[i].as_py(), batch.column("vocabulary")[i].values,
                         words, since, scan, shards, max_words,
@@ -182,7 +194,7 @@ def frequent_phrases(
             seen = seen.unionByName(counts.where(F.col("since") + shards > scan))
         totals = seen.groupBy("lang", "phrase", "since").agg(F.sum("n").alias("n"))
         complete = F.col("since") + shards - 1 == scan
-        counts = stored(totals.where(~complete | (F.col("n") >= min_count)), "phrase-counts")
+        counts = stored(totals.where(~complete | (F.col("n") >= min_count)), "phrase-counts", CODEC)
         finished.append(counts.where(complete))
         extensible = F.size(F.split("phrase", " ")) < max_words
         new = _reached(counts.where((F.col("n") >= min_count) & extensible)) & (since == NEVER)
@@ -209,9 +221,9 @@ def collocations(
     A phrase is left out if a longer frequent one holds it in at least 80 % of its places.
     Repeated rows each count.  A NULL language is ``und``.
     """
-    corpus = stored(numbered_words(docs, text_col, lang_col, SHARDS), "numbered-words")
+    corpus = stored(numbered_words(docs, text_col, lang_col, SHARDS), "numbered-words", CODEC)
     sizes = corpus.groupBy("lang").agg(F.sum("n").alias("n"))
-    frequent = stored(frequent_phrases(corpus, min_count, max_words), "frequent-phrases")
+    frequent = stored(frequent_phrases(corpus, min_count, max_words), "frequent-phrases", CODEC)
 
     words = F.split("phrase", " ")
     phrases = frequent.select("lang", "phrase", F.col("n").alias("a"), words.alias("words")).where(F.size("words") > 1)
