@@ -15,7 +15,7 @@ from tillhouse.operators import tables
 from tillhouse.plans import silver
 from tillhouse.session import new_run_dir
 from tillhouse.sources import feeds, files
-from tillhouse.streaming import daily_sales, order_state
+from tillhouse.streaming import daily_sales, evolving, order_state
 from tillhouse.streaming.ingest import (
     append_stream,
     file_stream,
@@ -69,6 +69,18 @@ def ingest_bronze(
     return records(spark.read.parquet(target))
 
 
+def ingest_evolving(spark: SparkSession, landing_dir: str, work_dir: str, entity: str = "orders") -> DataFrame:
+    """Ingest every new landed file of ``entity`` into a table that takes up fields as they appear; return it.
+
+    Values that do not fit their column are listed in ``misfits``.
+    """
+    name = f"evolving_{entity}"
+    return evolving.ingest(
+        spark, landing_dir, f"{work_dir}/{name}", f"{work_dir}/checkpoints/{name}", f"{work_dir}/schemas/{name}",
+        ENTITY_SCHEMAS[entity],
+    )
+
+
 def unreadable_lines(spark: SparkSession, work_dir: str, entity: str = "orders") -> DataFrame:
     """Lines that :func:`ingest_bronze` could not read: ``file_path, corrupt_record, readable_fields``."""
     return unreadable(spark.read.parquet(f"{work_dir}/bronze_{entity}"))
