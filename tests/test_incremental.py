@@ -11,9 +11,10 @@ from tillhouse.jobs import incremental
 from tillhouse.jobs.incremental import lakehouse as make_lakehouse
 from tillhouse.operators import tables
 from tillhouse.plans import gold
+from tillhouse.session import LISTING_PARALLELISM
 from tillhouse.sources import files, rest
 from tillhouse.streaming.erasure import erase_customers, superseded_folders
-from tillhouse.streaming.ingest import records, run_to_end, unreadable
+from tillhouse.streaming.ingest import infer_schema, records, run_to_end, unreadable
 from tillhouse.streaming.refresh import DATASETS, bronze_stream, in_use, refresh
 
 
@@ -222,3 +223,14 @@ def test_tasks_share_a_csv_file_without_line_breaks_in_values(spark, tmp_path):
             assert back.exceptAll(rows.selectExpr("cast(id AS int)", "note")).isEmpty() and back.count() == 20000
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_listing_a_landing_zone_takes_a_task_per_core_unless_set(spark, tmp_path):
+    land(tmp_path / "zone", "1.json", [order(1)])
+    other = spark.newSession()
+    other.conf.unset(LISTING_PARALLELISM)
+    infer_schema(other, str(tmp_path / "zone"))
+    assert int(other.conf.get(LISTING_PARALLELISM)) == spark.sparkContext.defaultParallelism
+    other.conf.set(LISTING_PARALLELISM, "3")
+    infer_schema(other, str(tmp_path / "zone"))
+    assert other.conf.get(LISTING_PARALLELISM) == "3"
