@@ -14,7 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans import orders
-from tillhouse.streaming.ingest import run_to_end
+from tillhouse.streaming.ingest import CODEC, run_to_end
 from tillhouse.streaming.table_feed import BATCH_COLUMN, table_stream
 
 # Batch number of the empty folder that gives the table its columns before the first order.
@@ -26,7 +26,7 @@ def update(spark: SparkSession, bronze_dir: str, state_dir: str, checkpoint_dir:
 
     def store(batch: DataFrame, batch_id: int) -> None:
         last = orders.last_records(orders.valid_records(batch))
-        last.write.mode("overwrite").parquet(f"{state_dir}/{BATCH_COLUMN}={batch_id}")
+        last.write.mode("overwrite").parquet(f"{state_dir}/{BATCH_COLUMN}={batch_id}", compression=CODEC)
 
     try:
         spark.read.parquet(state_dir)
