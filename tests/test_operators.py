@@ -28,6 +28,7 @@ from tillhouse.operators.latest import latest_per_key
 from tillhouse.operators.numbering import number_within
 from tillhouse.operators.profiling import describe_columns, drop_missing, null_profile, partition_sizes
 from tillhouse.operators.tables import append_checked, create_empty_table
+from tillhouse.plans import silver
 from tillhouse.plans.relational import name_self_join
 from tillhouse.sources import feeds
 from tillhouse.sources.rest import product_rows, quarantined_pages
@@ -411,3 +412,33 @@ def test_stored_table_keeps_to_its_number_of_files(spark, tmp_path):
     folder = tables.replace_table(spark.range(100).repartition(8), "few_files", str(tmp_path), files=2)
     assert len(list(Path(folder).glob("*.parquet"))) == 2
     assert spark.table("few_files").count() == 100
+
+
+def test_orders_of_one_busy_customer_are_joined_in_parts(spark):
+    """Made-up orders, most of them of one customer that has landed twice."""
+    orders = spark.range(400).select(
+        F.expr("CASE WHEN id < 300 THEN 'busy' WHEN id < 350 THEN NULL ELSE concat('c', id) END").alias("customer_id"),
+        F.col("id").cast("string").alias("order_id"), F.lit("p").alias("product_id"),
+        F.lit(1).alias("total_amount"), F.lit(None).cast("timestamp").alias("order_timestamp"),
+    )
+    wanted = silver.ENRICHED_CUSTOMER_COLUMNS.values()
+    customers = spark.createDataFrame([("busy",), ("busy",), ("c399",)], "customer_id string").select(
+        "customer_id", *[F.col("customer_id").alias(c) for c in wanted]
+    )
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        joined = silver.orders_enriched(orders, customers, hot_orders=20)
+        rows = joined.select("order_id", "customer_id", "customer_name", F.spark_partition_id().alias("task")).collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    expected = [(str(i), "busy", "busy") for i in range(300) for _ in range(2)]
+    expected += [(str(i), None, None) for i in range(300, 350)]
+    expected += [(str(i), f"c{i}", "c399" if i == 399 else None) for i in range(350, 400)]
+    assert Counter(r[:3] for r in rows) == Counter(expected)
+    assert len({r["task"] for r in rows if r["customer_id"] == "busy"}) > 1

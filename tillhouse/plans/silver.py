@@ -255,6 +255,9 @@ def customer_latest_snapshot(raw_customers: DataFrame, rules=CUSTOMER_RULES) ->
     return latest_valid_customers(raw_customers, ["customer_id"], rules)
 
 
+# Orders of one customer that a single task joins.
+HOT_ORDERS = 100_000
+
 ENRICHED_CUSTOMER_COLUMNS = {
     "customer_name": "full_name",
     "customer_email": "email",
@@ -266,18 +269,36 @@ ENRICHED_CUSTOMER_COLUMNS = {
 }
 
 
-def orders_enriched(silver_orders: DataFrame, silver_customers: DataFrame) -> DataFrame:
+def orders_enriched(
+    silver_orders: DataFrame, silver_customers: DataFrame, hot_orders: int = HOT_ORDERS
+) -> DataFrame:
     """Silver orders left-joined to silver customers on ``customer_id``.
 
     An order whose customer id is NULL or unknown appears once with NULL customer
     columns; an order whose customer was landed ``k`` times appears ``k`` times.
-    The join is left to adaptive execution: the customer side is broadcast when its
-    measured size allows, and a hot customer id is split across tasks otherwise.
+    The join is left to adaptive execution, which broadcasts the customer side when its
+    measured size allows.  The orders of a customer with more than ``hot_orders`` of them are
+    dealt out in parts, each of which meets its own copy of the customer's rows, so no task
+    has to take them all.
     """
+    parts = (
+        silver_orders.where("customer_id IS NOT NULL").groupBy("customer_id")
+        .agg(F.ceil(F.count(F.lit(1)) / hot_orders).alias("_parts")).where("_parts > 1")
+        .withColumnRenamed("customer_id", "_hot")
+    )
     attrs = silver_customers.select(
         "customer_id", *[F.col(src).alias(name) for name, src in ENRICHED_CUSTOMER_COLUMNS.items()]
     )
     order_columns_after_key = [c for c in silver_orders.columns if c != "customer_id"]
-    return silver_orders.join(attrs, "customer_id", "left").select(
+    copies = F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("_parts", F.lit(1)) - 1))
+    attrs = attrs.join(F.broadcast(parts), F.col("customer_id") == F.col("_hot"), "left").select(
+        *attrs.columns, copies.alias("_part")
+    )
+    own = F.abs(F.xxhash64("order_id", "order_timestamp", "product_id", "total_amount") % 1_000_000)
+    part = F.when(F.col("customer_id").isNull(), own).otherwise(F.coalesce(own % F.col("_parts"), F.lit(0)))
+    orders = silver_orders.join(F.broadcast(parts), F.col("customer_id") == F.col("_hot"), "left").select(
+        *silver_orders.columns, part.alias("_part")
+    )
+    return orders.join(attrs, ["customer_id", "_part"], "left").select(
         "customer_id", *order_columns_after_key, *ENRICHED_CUSTOMER_COLUMNS.keys()
     )
