@@ -30,7 +30,7 @@ from tillhouse.operators.profiling import describe_columns, drop_missing, null_p
 from tillhouse.operators.tables import append_checked, create_empty_table
 from tillhouse.plans import silver
 from tillhouse.plans.relational import name_self_join
-from tillhouse.sources import feeds
+from tillhouse.sources import feeds, files
 from tillhouse.sources.rest import product_rows, quarantined_pages
 from tillhouse.streaming.ingest import landing_schema
 from tillhouse.streaming.refresh import refresh
@@ -442,3 +442,14 @@ def test_orders_of_one_busy_customer_are_joined_in_parts(spark):
     expected += [(str(i), f"c{i}", "c399" if i == 399 else None) for i in range(350, 400)]
     assert Counter(r[:3] for r in rows) == Counter(expected)
     assert len({r["task"] for r in rows if r["customer_id"] == "busy"}) > 1
+
+
+def test_compressed_json_lines_give_the_same_rows(spark, tmp_path):
+    rows = spark.range(1000).select("id", F.lit("the same text").alias("text"))
+    sizes = []
+    for compression in (None, "gzip"):
+        folder = tmp_path / str(compression)
+        files.write_json_lines(rows, str(folder), compression=compression)
+        assert files.read_json_lines(spark, str(folder), "id long, text string").exceptAll(rows).isEmpty()
+        sizes.append(sum(f.stat().st_size for f in folder.glob("part-*")))
+    assert 5 * sizes[1] < sizes[0]

@@ -25,15 +25,23 @@ CSV_OPTIONS = {
 }
 
 
-def write_json_lines(df: DataFrame, path: str, files: int | None = None) -> None:
+# Lines of one compressed file, which is read by a single task.
+LINES_PER_FILE = 1_000_000
+
+
+def write_json_lines(df: DataFrame, path: str, files: int | None = None, compression: str | None = None) -> None:
     """Replace the folder ``path`` with ``df`` as UTF-8 JSON Lines.
 
     ``files`` bounds the number of output files (``coalesce``), only on request;
     by default every task writes its own file, which keeps the write parallel.
+    ``compression`` (such as ``gzip``) packs each file; tasks then begin a new one after
+    ``LINES_PER_FILE`` lines, unless ``files`` is given.
     """
     out = df.coalesce(files) if files else df
     (
         out.write.mode("overwrite")
+        .option("compression", compression or "none")
+        .option("maxRecordsPerFile", LINES_PER_FILE if compression and not files else 0)
         .option("timestampFormat", JSON_TIMESTAMP_FORMAT)
         .option("ignoreNullFields", "true")
         .option("encoding", "UTF-8")
