@@ -4,6 +4,7 @@ import hashlib
 import math
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -403,3 +404,13 @@ def test_empty_tables_give_empty_results(spark):
         bpe_codec.encode_digests(docs, tokenizer("byte_bpe_multi_50k.tiktoken")),
     ):
         assert found.count() == 0
+
+
+def test_triples_of_all_words_are_never_held_at_once():
+    words = [f"{a}{b}{c}ness" for a in "bcdfghklmn" for b in "aeiou" for c in "bcdfghklmnprstvwxyz"]
+    clean = [f"{word}{end}" for word in words for end in ("", "es", "ful", "less", "ly", "ing")]
+    tracemalloc.start()
+    toxicity.fit_words([f"zz{word}qx" for word in words[:300]], clean)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 64_000_000

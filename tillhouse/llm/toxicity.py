@@ -26,6 +26,8 @@ TOXIC_WORDS = 600
 CLEAN_WORDS = 20_000
 
 LANDMARKS = 300
+# Words whose triples are held at once while they are turned into features.
+WORDS_AT_ONCE = 1_000
 DECAY = 0.7  # weight of a triple for each letter it spans
 # Distances of the second and third letter from the first: spans of up to five letters.
 GAPS = [(i, j) for j in range(2, 5) for i in range(1, j)]
@@ -92,7 +94,8 @@ def fit_words(toxic: list[str], clean: list[str]) -> WordModel:
     to_features = marks.T @ (vectors[:, solid] / np.sqrt(values[solid]))
 
     # Clean words that look toxic join the training set until none is left out.
-    tested = matrix(clean) @ to_features
+    parts = [clean[at:at + WORDS_AT_ONCE] for at in range(0, len(clean), WORDS_AT_ONCE)]
+    tested = np.vstack([matrix(part) @ to_features for part in parts])
     positive = matrix(toxic) @ to_features
     used = np.zeros(len(clean), bool)
     used[: max(len(toxic) * 2, 400)] = True
