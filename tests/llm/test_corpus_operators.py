@@ -21,6 +21,7 @@ from tillhouse.llm import (
     token_counts, toxicity,
 )
 from tillhouse.llm.components import connected_components
+from tillhouse.llm.shared import stored
 
 SCHEMA = "doc_id long, text string, id string, code long, source string"
 
@@ -414,3 +415,8 @@ def test_triples_of_all_words_are_never_held_at_once():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < 64_000_000
+
+
+def test_stored_rows_of_megabytes_lie_in_small_files(spark):
+    written = stored(spark.range(5).coalesce(1), "large-rows", rows_per_file=2)
+    assert len(written.inputFiles()) == 3 and written.count() == 5

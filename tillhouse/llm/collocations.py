@@ -48,6 +48,8 @@ BATCH_ROWS = 1 << 16
 MIX = np.uint64(0x9E3779B97F4A7C15)
 # Codec of stored intermediates: they are written once and read in few scans.
 CODEC = "zstd"
+# Slices of the corpus in one file, which a task may hold at once.
+SLICES_PER_FILE = 2
 
 
 def by_byte(numbers: np.ndarray) -> bytes:
@@ -221,7 +223,7 @@ def collocations(
     A phrase is left out if a longer frequent one holds it in at least 80 % of its places.
     Repeated rows each count.  A NULL language is ``und``.
     """
-    corpus = stored(numbered_words(docs, text_col, lang_col, SHARDS), "numbered-words", CODEC)
+    corpus = stored(numbered_words(docs, text_col, lang_col, SHARDS), "numbered-words", CODEC, SLICES_PER_FILE)
     sizes = corpus.groupBy("lang").agg(F.sum("n").alias("n"))
     frequent = stored(frequent_phrases(corpus, min_count, max_words), "frequent-phrases", CODEC)
 
