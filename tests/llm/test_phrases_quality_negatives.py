@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from tillhouse.llm.collocations import collocations
@@ -68,6 +69,15 @@ def test_collocations_equal_brute_force(docs, min_count, top):
     assert set(rows) == expected and expected
 
 
+def test_counting_phrases_of_a_few_texts_sends_tasks_little(docs, monkeypatch):
+    """What is broadcast with a function lies on the disk of every executor, once per scan."""
+    sent = []
+    broadcast = SparkContext.broadcast
+    monkeypatch.setattr(SparkContext, "broadcast", lambda self, value: sent.append(len(value)) or broadcast(self, value))
+    assert collocations(docs, min_count=3).count()
+    assert sum(sent) < 1 << 20
+
+
 def test_collocations_of_an_empty_table(docs):
     assert collocations(docs.limit(0)).count() == 0
 

@@ -180,8 +180,11 @@ def frequent_phrases(
     counts, finished = None, []
     scan, last = 0, shards - 1
     while scan <= last:
+        # Every executor keeps a copy of what its tasks are sent, on disk too, and most slots are empty.
+        packed = pa.compress(since, CODEC, asbytes=True)
 
-        def run(batches: Iterable[pa.RecordBatch], since=since, scan=scan) -> Iterator[pa.RecordBatch]:
+        def run(batches: Iterable[pa.RecordBatch], packed=packed, scan=scan) -> Iterator[pa.RecordBatch]:
+            since = np.frombuffer(pa.decompress(packed, 1 << SLOT_BITS, CODEC), np.uint8)
             for batch in batches:
                 for i in range(batch.num_rows):
                     words = from_bytes(batch.column("words")[i].as_buffer())
