@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.shared import SLICE_BYTES, stored, text_slices
+from tillhouse.llm.shared import SLICE_BYTES, shuffles_removed, stored, text_slices
 
 MIN_COUNT = 30
 MAX_WORDS = 4
@@ -199,7 +199,8 @@ def frequent_phrases(
             seen = seen.unionByName(counts.where(F.col("since") + shards > scan))
         totals = seen.groupBy("lang", "phrase", "since").agg(F.sum("n").alias("n"))
         complete = F.col("since") + shards - 1 == scan
-        counts = stored(totals.where(~complete | (F.col("n") >= min_count)), "phrase-counts", CODEC)
+        with shuffles_removed(corpus.sparkSession):
+            counts = stored(totals.where(~complete | (F.col("n") >= min_count)), "phrase-counts", CODEC)
         finished.append(counts.where(complete))
         extensible = F.size(F.split("phrase", " ")) < max_words
         new = _reached(counts.where((F.col("n") >= min_count) & extensible)) & (since == NEVER)
