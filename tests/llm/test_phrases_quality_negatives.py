@@ -3,17 +3,16 @@
 import random
 import re
 from collections import Counter, defaultdict
-from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark import SparkContext
 from pyspark.sql import functions as F
 
-from tillhouse.llm.collocations import SHARDS, collocations, frequent_phrases, numbered_words
+from tillhouse.llm.collocations import collocations
 from tillhouse.llm.hard_negatives import CandidateLists, hard_negatives, whole_vector
 from tillhouse.llm.quality_rules import judge_quality, text_statistics
-from tillhouse.llm.shared import stored
+from tillhouse.llm.shared import shuffles_removed, stored
 
 DOCS = "doc_id long, text string, lang string, source string, n long, words string"
 WORD = r"[^\x20\x09-\x0D]+"
@@ -81,18 +80,18 @@ def test_counting_phrases_of_a_few_texts_sends_tasks_little(docs, monkeypatch):
 
 
 def shuffled_files(spark):
-    """Path and size of the shuffle files that lie on disk."""
+    """Names of the shuffle files that lie on disk."""
     files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
-    paths = [Path(files.apply(i).getPath()) for i in range(files.size())]
-    return {path: path.stat().st_size for path in paths if path.suffix == ".data" and path.exists()}
+    names = {files.apply(i).getName() for i in range(files.size())}
+    return {name for name in names if name.endswith(".data")}
 
 
-def test_counting_phrases_leaves_no_shuffled_counts_on_disk(spark, docs):
-    corpus = stored(numbered_words(docs, "text", "lang", SHARDS), "numbered-words")
+def test_stored_counts_leave_no_shuffle_files(spark):
     before = shuffled_files(spark)
-    frequent_phrases(corpus, 3)
-    left = sum(size for path, size in shuffled_files(spark).items() if path not in before)
-    assert left < 100_000
+    with shuffles_removed(spark):
+        counts = stored(spark.range(1000).groupBy((F.col("id") % 10).alias("k")).count(), "counts")
+    assert not shuffled_files(spark) - before
+    assert counts.count() == 10
 
 
 def test_collocations_of_an_empty_table(docs):
