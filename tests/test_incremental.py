@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from tillhouse.jobs import incremental
 from tillhouse.jobs.incremental import lakehouse as make_lakehouse
 from tillhouse.operators import tables
-from tillhouse.plans import gold
+from tillhouse.plans import gold, silver
 from tillhouse.session import LISTING_PARALLELISM
 from tillhouse.sources import files, rest
+from tillhouse.sources.feeds import ORDER_FEED_SCHEMA, record_fields
+from tillhouse.streaming import daily_sales
 from tillhouse.streaming.erasure import erase_customers, superseded_folders
 from tillhouse.streaming.ingest import infer_schema, records, run_to_end, unreadable
 from tillhouse.streaming.refresh import DATASETS, bronze_stream, in_use, refresh
@@ -102,6 +104,21 @@ def test_daily_sales_write_only_touched_dates(spark, tmp_path):
     assert second == third == fourth
 
 
+def test_daily_sales_look_for_new_dates_in_few_columns(spark, tmp_path, monkeypatch, capsys):
+    silver_dir = str(tmp_path / "silver")
+    bronze = spark.createDataFrame([order(1), order(2)], f"{record_fields(ORDER_FEED_SCHEMA)}, _ingested_at timestamp")
+    silver.silver_orders(bronze).write.parquet(silver_dir)
+
+    def run_and_explain(query):
+        run_to_end(query)
+        query.explain()
+
+    monkeypatch.setattr(daily_sales, "run_to_end", run_and_explain)
+    daily_sales.update(spark, silver_dir, str(tmp_path / "sales"), str(tmp_path / "checkpoint"))
+    assert "ReadSchema: struct<order_date:date,status:string>" in capsys.readouterr().out
+    assert daily_sales.read(spark, str(tmp_path / "sales")).first()["total_orders"] == 2
+
+
 def test_refresh_of_empty_zones_and_with_nothing_new(spark, tmp_path):
     zones = tmp_path / "orders", tmp_path / "customers"
     for zone in zones:
