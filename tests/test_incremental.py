@@ -14,7 +14,7 @@ from tillhouse.plans import gold, silver
 from tillhouse.session import LISTING_PARALLELISM
 from tillhouse.sources import files, rest
 from tillhouse.sources.feeds import ORDER_FEED_SCHEMA, record_fields
-from tillhouse.streaming import daily_sales
+from tillhouse.streaming import daily_sales, ingest
 from tillhouse.streaming.erasure import erase_customers, superseded_folders
 from tillhouse.streaming.ingest import infer_schema, records, run_to_end, unreadable
 from tillhouse.streaming.refresh import DATASETS, bronze_stream, in_use, refresh
@@ -197,6 +197,22 @@ def test_erased_customers_leave_every_layer_and_stay_out(spark, tmp_path):
     assert len(old) == 18 and not any(folder.split(":")[-1] + "/" in file for folder in old for files in used for file in files)
 
 
+def test_erasure_keeps_the_stored_landing_schema(spark, tmp_path, monkeypatch):
+    zones = tmp_path / "orders", tmp_path / "customers"
+    land(zones[0], "1.json", [order(1), order(2)])
+    land(zones[1], "1.json", [{"customer_id": f"CUST_{i}", "email": "a@b"} for i in (1, 2)])
+    lake = make_lakehouse(str(tmp_path / "lake"), *map(str, zones), "kept_schema")
+    refresh(spark, lake, "2025-02-01")
+
+    def infer_again(*args):
+        raise AssertionError("the landed files were read to infer their schema again")
+
+    monkeypatch.setattr(ingest, "infer_schema", infer_again)
+    requests = spark.createDataFrame([("CUST_1",)], "customer_id string")
+    counts = {r["dataset"]: tuple(r)[1:] for r in erase_customers(spark, lake, requests, "2025-02-01").collect()}
+    assert counts["bronze_orders"] == counts["silver_customers"] == (2, 1)
+
+
 def test_fetch_reports_failed_pages_and_retries(spark, tmp_path):
     tries = tmp_path / "tries"
     tries.mkdir()
