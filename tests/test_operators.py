@@ -133,6 +133,22 @@ def test_iso_date(spark, text, expected):
     assert spark.createDataFrame([(text,)], "s string").select(iso_date("s")).first()[0] == expected
 
 
+def test_order_dates_are_cast_without_a_format_parser(spark, capsys):
+    orders = spark.createDataFrame([], feeds.ORDER_FEED_SCHEMA)
+    silver.project_orders(orders).explain(True)
+    plan = capsys.readouterr().out.lower()
+    assert "order_month" in plan
+    assert "gettimestamp(" not in plan and "date_format(" not in plan
+
+
+def test_order_month_needs_a_valid_date(spark):
+    texts = ["2024-02-29", "2025-02-29", "2025-1-01", "2025-01-01 ", "2025-01-01\n", None]
+    row = spark.createDataFrame([], feeds.ORDER_FEED_SCHEMA).schema
+    orders = spark.createDataFrame([tuple(t if f.name == "order_date" else None for f in row) for t in texts], row)
+    got = [tuple(r) for r in silver.project_orders(orders).select("order_date", "order_month").collect()]
+    assert got == [(dt.date(2024, 2, 29), "2024-02")] + [(None, None)] * 5
+
+
 @pytest.mark.parametrize("text,expected", [
     ("2024-03-01T10:20:30", dt.datetime(2024, 3, 1, 10, 20, 30)),
     ("2024-03-01 10:20:30Z", dt.datetime(2024, 3, 1, 10, 20, 30)),

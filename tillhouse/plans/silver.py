@@ -96,7 +96,7 @@ def order_columns(now: Column | None = None) -> list[Column]:
         F.col("payment_method"),
         F.col("_ingested_at"),
         _clock(now).alias("_processed_at"),
-        F.date_format(order_date, "yyyy-MM").alias("order_month"),
+        F.when(order_date.isNotNull(), F.substring("order_date", 1, 7)).alias("order_month"),
         F.coalesce(total >= F.lit(HIGH_VALUE_THRESHOLD), F.lit(False)).alias("is_high_value"),
         F.when(percent.isNotNull(), (total * percent / F.lit(100)).cast("double"))
         .otherwise(F.lit(0.0))
